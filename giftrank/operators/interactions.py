@@ -144,12 +144,14 @@ def interaction_pivot(totals: DataFrame, items: list[str] | None = None) -> Data
     if items is None:
         items = matrix_items(totals)
     wide = totals.groupBy("account_id").pivot("item", items).agg(F.sum("quantity"))
-    return wide.fillna(0, subset=items)
+    cells = [F.coalesce(wide[f"`{c}`"], F.lit(0)).cast("bigint").alias(c) for c in items]
+    return wide.select("account_id", *cells)
 
 
 def interaction_unpivot(wide: DataFrame) -> DataFrame:
     """Wide matrix back to long ``(account_id, item, quantity)``, zeros included."""
     items = [c for c in wide.columns if c != "account_id"]
-    return wide.unpivot("account_id", items, "item", "quantity").select(
+    cells = [wide[f"`{c}`"].alias(c) for c in items]
+    return wide.select("account_id", *cells).unpivot("account_id", items, "item", "quantity").select(
         "account_id", "item", F.col("quantity").cast("bigint").alias("quantity")
     )
