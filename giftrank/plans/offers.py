@@ -14,7 +14,7 @@ from giftrank.operators import ledger as led
 from giftrank.operators import offers as off
 from giftrank.operators import slates as sl
 from giftrank.plans.audience import refreshed_ledger
-from giftrank.plans.stores import OFFERED, Store
+from giftrank.plans.stores import OFFERED, StopAfter, Store
 from giftrank.session import as_of_value, checkpoint_dir
 from giftrank.sources import dimensions as dims
 from giftrank.sources.tables import read_table
@@ -202,7 +202,7 @@ def offers_frame(spark: SparkSession, base: str, as_of=None, since: dt.date = co
 
 def recommend(spark: SparkSession, base: str, as_of=None, since: dt.date = config.SINCE,
               audience: DataFrame | None = None, store: str | None = None, split: bool = False,
-              ledger: DataFrame | None = None) -> DataFrame:
+              ledger: DataFrame | None = None, stop_after: str | None = None) -> DataFrame:
     """Score the audience and write offers, report records and the ledger.
 
     Order: check gift labels (fail before any write), write the offers,
@@ -218,9 +218,13 @@ def recommend(spark: SparkSession, base: str, as_of=None, since: dt.date = confi
         if fresh.isEmpty():
             raise RuntimeError(f"no offers for {as_of}")
         offers = st.write_daily("offers", fresh, as_of, OFFERS_SCHEMA)
+    if stop_after == "offers":
+        raise StopAfter("offers")
     if st.daily("report", as_of) is None:
         ts = int(as_of.replace(tzinfo=dt.timezone.utc).timestamp())
         st.write_daily("report", off.report_records(offers, ts), as_of)
+    if stop_after == "report":
+        raise StopAfter("report")
     base_ledger = st.ledger_before(base, as_of) if ledger is None else ledger
     st.write_ledger(led.record_offers(base_ledger, offers), as_of, OFFERED)
     return offers

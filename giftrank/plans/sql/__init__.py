@@ -16,6 +16,10 @@ from giftrank import config
 
 HERE = Path(__file__).parent
 
+# Statements over every spend, whatever its time: they take a run time later than any event.
+UNBOUNDED = {"merge_daily_interactions"}
+END_OF_TIME = "9999-12-31 23:59:59"
+
 
 def names() -> list[str]:
     return sorted(p.stem for p in HERE.glob("*.sql") if not p.stem.startswith("_"))
@@ -34,6 +38,8 @@ def _expand(name: str) -> str:
 def statement(name: str, as_of: str = config.DEFAULT_AS_OF, since: dt.date = config.SINCE,
               audience_table: str = "audience_list") -> str:
     """The statement of ``name`` with its parameters filled in."""
+    if name in UNBOUNDED:
+        as_of = END_OF_TIME
     stamp = dt.datetime.fromisoformat(as_of)
     params = {
         "as_of": stamp.strftime("%Y-%m-%d %H:%M:%S"),
@@ -41,6 +47,6 @@ def statement(name: str, as_of: str = config.DEFAULT_AS_OF, since: dt.date = con
         "since": since.isoformat(),
         "audience_table": audience_table,
     }
-    if name == "daily_offer_cycle":
+    if name in ("daily_offer_cycle", "rerun_after_stop"):
         params["audience_table"] = "built_audience"
     return _expand(name).format(**params)

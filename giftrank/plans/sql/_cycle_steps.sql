@@ -1,3 +1,6 @@
--- include: _slate_steps
-,
+WITH
 -- include: _audience_ctes
+,
+-- include: _interaction_ctes
+,
+-- include: _slate_ctes

@@ -16,6 +16,10 @@ REFRESHED = "1refreshed"
 OFFERED = "2offered"
 
 
+class StopAfter(Exception):
+    """Raised by a daily run told to stop after a step (to exercise restarts)."""
+
+
 class Store:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark

@@ -15,11 +15,13 @@ STORE_KEY = "giftrank.store"
 
 
 def build_session(app: str = "giftrank", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, driver_memory: str | None = None) -> SparkSession:
     """A session tuned for the offer jobs: AQE on, UTC clock, no web UI."""
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     builder = (
         builder.config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
@@ -92,3 +94,42 @@ def store_dir(spark: SparkSession, store: str | None = None) -> str:
         return tempfile.mkdtemp(prefix="store-", dir=local)
     stamp = dt.datetime.now().strftime("%Y%m%dT%H%M%S%f")
     return f"{base.rstrip('/')}/store-{stamp}"
+
+
+SHIPPED_KEY = "giftrank.shippedPackage"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (for the jobs that run
+    Python per partition), once per session, with ``addPyFile``."""
+    if spark.conf.get(SHIPPED_KEY, None):
+        return
+    import importlib.util
+    import pathlib
+    import zipfile
+
+    root = pathlib.Path(__file__).resolve().parent
+    folder = tempfile.mkdtemp(prefix="giftrank-pkg-")
+    archive = pathlib.Path(folder) / "giftrank.zip"
+    with zipfile.ZipFile(archive, "w") as zf:
+        for path in root.rglob("*"):
+            if path.is_file() and "__pycache__" not in path.parts:
+                zf.write(path, pathlib.Path("giftrank") / path.relative_to(root))
+    spark.sparkContext.addPyFile(str(archive))
+    spark.conf.set(SHIPPED_KEY, str(archive))
+    assert importlib.util.find_spec("giftrank") is not None
+
+
+TUNING_KEY = "giftrank.tuningStore"
+
+
+def tuning_dir(spark: SparkSession) -> str:
+    """Folder of tuning results shared by the jobs of one session, so that
+    picking and refitting the best setting reuse a finished grid instead of
+    training it again. Results are keyed by their inputs."""
+    configured = spark.conf.get(TUNING_KEY, None)
+    if configured:
+        return configured
+    folder = store_dir(spark)
+    spark.conf.set(TUNING_KEY, folder)
+    return folder
