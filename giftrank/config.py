@@ -42,7 +42,7 @@ GROUPS = ("A", "B")
 SEED = 0
 
 # Run time used when neither an argument nor the ``giftrank.asOf`` session
-# setting names one; it falls inside the sample event log shipped for testing.
+# setting names one.
 DEFAULT_AS_OF = "2024-03-31 12:00:00"
 
 # Dimension tables (catalog, gifts, item factors) are hand-kept and small.

@@ -38,15 +38,21 @@ def scored_accounts(spark: SparkSession, base: str, ids: DataFrame | None = None
 
 def slate_frame(spark: SparkSession, base: str, as_of=None, since: dt.date = config.SINCE,
                 audience: DataFrame | None = None, n: int = config.N_CANDIDATES, k: int = config.SLATE_SIZE,
-                marker: str = config.EXCLUDE_MARKER, seed: int = config.SEED) -> DataFrame:
+                marker: str = config.EXCLUDE_MARKER, seed: int = config.SEED,
+                weights: DataFrame | None = None) -> DataFrame:
     """One row per scorable audience account holding every step of its slate
     as array columns: ``candidates``, ``categorized``, ``allowed``, ``top``,
-    ``slate`` (NULL when nothing survives), ``mean``, ``labels``."""
+    ``slate`` (NULL when nothing survives), ``mean``, ``labels``.
+
+    ``weights`` are the scaled cells the model was fitted on (stored with
+    each model version); without them they are recomputed from the log.
+    """
     as_of = as_of_value(spark, as_of)
     audience = read_table(spark, base, "audience_list") if audience is None else audience
     ids = sl.audience_ids(audience)
     catalog = dims.load_catalog(spark, base)
-    df = sl.with_unseen(scored_accounts(spark, base, ids), sl.seen_items(model_weights(spark, base, as_of, since), ids))
+    weights = model_weights(spark, base, as_of, since) if weights is None else weights
+    df = sl.with_unseen(scored_accounts(spark, base, ids), sl.seen_items(weights, ids))
     df = sl.with_candidates(df, n)
     df = sl.with_categories(df, dims.catalog_map(catalog))
     df = sl.with_allowed(df, marker)
