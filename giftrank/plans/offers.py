@@ -254,3 +254,11 @@ def record_offers(spark: SparkSession, base: str, as_of=None, since: dt.date = c
     recommend_offers(spark, base, as_of, since, store=st.root)
     versions = [v for v in st.ledger_versions() if v.endswith(OFFERED)]
     return st.table("ledger").read(versions[-1], "account_id bigint, claimed_on date")
+
+
+def redirect_offers(spark: SparkSession, base: str, testers: DataFrame, as_of=None,
+                    since: dt.date = config.SINCE, n: int | None = None) -> DataFrame:
+    """Today's offers for the audience list with the first ``n`` of them (in
+    account order) sent to the given test accounts and groups instead; for
+    checking the receiving system end to end without reaching real players."""
+    return off.override_recipients(offers_frame(spark, base, as_of, since), testers, n)
