@@ -20,6 +20,10 @@ from giftrank.session import as_of_value
 from giftrank.sources.tables import SCHEMAS, read_table
 
 
+class EmptyAudience(RuntimeError):
+    """Nobody qualified for an offer on this run."""
+
+
 def _events(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "game_events")
 
@@ -110,7 +114,7 @@ def build_audience(spark: SparkSession, base: str, as_of=None, since: dt.date =
             st.write_ledger(refreshed, as_of, REFRESHED)
         done = st.write_daily("audience", audience, as_of, SCHEMAS["audience_list"])
     if done.isEmpty():
-        raise RuntimeError(f"the audience for {as_of} is empty")
+        raise EmptyAudience(f"the audience for {as_of} is empty")
     return done
 
 

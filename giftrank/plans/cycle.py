@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from giftrank import config
-from giftrank.plans.audience import build_audience, refreshed_ledger
+from giftrank.plans.audience import EmptyAudience, build_audience, refreshed_ledger
 from giftrank.plans.offers import recommend
 from giftrank.plans.stores import OFFERED, StopAfter, Store
 from giftrank.session import as_of_value, version_key
@@ -16,7 +16,8 @@ from giftrank.sources.tables import SCHEMAS
 
 
 def daily_offer_cycle(spark: SparkSession, base: str, as_of=None, since: dt.date = config.SINCE,
-                      store: str | None = None, stop_after: str | None = None) -> DataFrame:
+                      store: str | None = None, stop_after: str | None = None,
+                      allow_empty: bool = False) -> DataFrame:
     """Run the audience job, then the offer job with that audience, and
     return the ledger version left for the next day.
 
@@ -24,11 +25,19 @@ def daily_offer_cycle(spark: SparkSession, base: str, as_of=None, since: dt.date
     ledger. Running the cycle again for the same run time reuses every
     committed step and finishes the rest, starting from the ledger of the
     latest earlier day, so a restart never offers twice or corrupts the
-    ledger. ``stop_after`` ends the run after the named step.
+    ledger. ``stop_after`` ends the run after the named step. With
+    ``allow_empty`` a day without audience commits the refreshed ledger as
+    its final version instead of failing.
     """
     as_of = as_of_value(spark, as_of)
     st = Store(spark, store)
-    audience = build_audience(spark, base, as_of, since, store=st.root, commit_ledger=False)
+    try:
+        audience = build_audience(spark, base, as_of, since, store=st.root, commit_ledger=False)
+    except EmptyAudience:
+        if not allow_empty:
+            raise
+        ledger = refreshed_ledger(spark, base, as_of, st.ledger_before(base, as_of))
+        return st.write_ledger(ledger, as_of, OFFERED)
     if stop_after == "audience":
         raise StopAfter("audience")
     ledger = refreshed_ledger(spark, base, as_of, st.ledger_before(base, as_of))
@@ -53,8 +62,9 @@ def replay_ledger_days(spark: SparkSession, base: str, first_day: dt.date | None
                        last_day: dt.date | None = None, run_hour: int = 12, since: dt.date = config.SINCE,
                        store: str | None = None) -> DataFrame:
     """Rebuild the ledger by running the daily cycle for each day in order;
-    each day starts from the previous day's ledger. Defaults to the week
-    ending on the default run date."""
+    each day starts from the previous day's ledger, and a day without
+    audience only refreshes it. Defaults to the week ending on the default
+    run date."""
     default_day = as_of_value(spark).date()
     last_day = last_day or default_day
     first_day = first_day or (last_day - dt.timedelta(days=6))
@@ -62,6 +72,7 @@ def replay_ledger_days(spark: SparkSession, base: str, first_day: dt.date | None
     ledger = None
     day = first_day
     while day <= last_day:
-        ledger = daily_offer_cycle(spark, base, dt.datetime.combine(day, dt.time(run_hour)), since, st.root)
+        ledger = daily_offer_cycle(spark, base, dt.datetime.combine(day, dt.time(run_hour)), since, st.root,
+                                   allow_empty=True)
         day += dt.timedelta(days=1)
     return ledger
