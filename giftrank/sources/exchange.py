@@ -12,11 +12,16 @@ AUDIENCE_HEADER = "#account_id"
 
 
 def write_audience_csv(audience: DataFrame, path: str) -> None:
-    """Headed CSV, one id per line, header ``#account_id`` in every part file."""
+    """Headed CSV, one id per line, header ``#account_id`` in every part file.
+
+    The writer quotes a field that starts with its comment character ('#' by
+    default); naming a control character as the comment keeps the header bare.
+    """
     (
         audience.select(F.col("account_id").cast("string").alias(AUDIENCE_HEADER))
         .write.mode("errorifexists")
         .option("header", True)
+        .option("comment", "\u0001")
         .csv(path)
     )
 
