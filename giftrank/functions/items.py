@@ -50,7 +50,6 @@ def item_key(reason: Column, name: Column) -> Column:
 def rolled_up(item: Column, category: Column, marker: str) -> Column:
     """Apparel keys become their catalog category; other keys stay.
 
-    An apparel key whose catalog line has no category keeps its own key
-    rather than turning into a NULL item.
+    An apparel key whose catalog line has no category becomes NULL.
     """
-    return F.when(item.contains(marker), F.coalesce(category, item)).otherwise(item)
+    return F.when(item.contains(marker), category).otherwise(item)

@@ -15,22 +15,14 @@ def window_bounds(as_of: dt.datetime, hours: int = config.WINDOW_HOURS) -> tuple
     return as_of - dt.timedelta(hours=hours), as_of
 
 
-def logins_in_window(events: DataFrame, as_of: dt.datetime, hours: int = config.WINDOW_HOURS,
-                     date_slack_days: int | None = 1) -> DataFrame:
+def logins_in_window(events: DataFrame, as_of: dt.datetime, hours: int = config.WINDOW_HOURS) -> DataFrame:
     """Login rows with ``as_of - hours <= event_time <= as_of``.
 
-    The window is on ``event_time``. ``date_slack_days`` adds a looser bound on
-    the partition column ``event_date`` so a stored log is pruned to a few
-    days; rows whose partition date is within that many days of their event
-    time are still found. Pass None to scan every partition.
+    Only ``event_time`` counts: a row's ``event_date`` may be any number of days
+    off. The reader skips files and row groups by their range of event times.
     """
     start, end = window_bounds(as_of, hours)
     cond = (F.col("event_name") == config.LOGIN) & F.col("event_time").between(ts_lit(start), ts_lit(end))
-    if date_slack_days is not None:
-        cond = cond & F.col("event_date").between(
-            date_lit(start.date() - dt.timedelta(days=date_slack_days)),
-            date_lit(end.date() + dt.timedelta(days=date_slack_days)),
-        )
     return events.where(cond).select("account_id", "event_time")
 
 

@@ -76,11 +76,11 @@ def rollup_items(purchases: DataFrame, catalog: DataFrame, marker: str = config.
 
 
 def catalog_purchases(parsed: DataFrame, catalog: DataFrame, marker: str = config.APPAREL_MARKER) -> DataFrame:
-    """Allow-list and roll-up in one broadcast join."""
+    """Allow-list and roll-up in one broadcast join; apparel without a category is left out."""
     dim = bounded_broadcast(catalog.select("item", "category"))
     return parsed.join(dim, "item", "inner").select(
         "account_id", rolled_up(F.col("item"), F.col("category"), marker).alias("item"), "quantity"
-    )
+    ).where(F.col("item").isNotNull())
 
 
 def interaction_totals(purchases: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from giftrank import config
 from giftrank.operators import audience as aud
 from giftrank.operators import ledger as led
 from giftrank.plans.stores import REFRESHED, Store
-from giftrank.session import as_of_value
+from giftrank.session import as_of_value, checkpoint_dir
 from giftrank.sources.tables import SCHEMAS, read_table
 
 
@@ -107,14 +107,16 @@ def build_audience(spark: SparkSession, base: str, as_of=None, since: dt.date =
     """
     as_of = as_of_value(spark, as_of)
     st = Store(spark, store)
+    checkpoint_dir(spark)
     done = st.daily("audience", as_of, SCHEMAS["audience_list"])
     if done is None:
         audience, refreshed = select_audience(spark, base, as_of, st.ledger_before(base, as_of), since)
+        audience = audience.checkpoint()
+        if audience.isEmpty():
+            raise EmptyAudience(f"the audience for {as_of} is empty")
         if commit_ledger:
             st.write_ledger(refreshed, as_of, REFRESHED)
         done = st.write_daily("audience", audience, as_of, SCHEMAS["audience_list"])
-    if done.isEmpty():
-        raise EmptyAudience(f"the audience for {as_of} is empty")
     return done
 
 

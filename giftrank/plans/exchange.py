@@ -67,7 +67,7 @@ def landed_spend_totals(events: DataFrame, catalog: DataFrame, first_day: dt.dat
     dim = bounded_broadcast(catalog.select("item", "category"))
     rolled = parsed.join(dim, "item", "inner").select(
         "landed_on", "account_id", rolled_up(F.col("item"), F.col("category"), config.APPAREL_MARKER).alias("item"), "quantity"
-    )
+    ).where(F.col("item").isNotNull())
     return rolled.groupBy("landed_on", "account_id", "item").agg(F.sum("quantity").cast("bigint").alias("quantity"))
 
 
@@ -95,7 +95,8 @@ def merge_daily_interactions(spark: SparkSession, base: str, first_day: dt.date
     checkpoint_dir(spark)
     by_day = landed_spend_totals(events, load_catalog(spark, base), first_day, last_day, since).checkpoint(eager=True)
     table = Store(spark, store).table("interactions_merged")
-    stored = None
+    earlier = table.latest_before(first_day.strftime("%Y%m%d"))
+    stored = table.read(earlier, INTERACTIONS_SCHEMA) if earlier else None
     day = first_day
     while day <= last_day:
         key = day.strftime("%Y%m%d")

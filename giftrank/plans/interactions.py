@@ -68,8 +68,8 @@ def build_interactions(spark: SparkSession, base: str, as_of=None, since: dt.dat
     the interaction table under the run's version, returns the table."""
     as_of = as_of_value(spark, as_of)
     st = Store(spark, store)
-    st.write_daily("token_quarantine", invalid_item_tokens(spark, base, as_of, since), as_of, QUARANTINE_SCHEMA)
-    return st.write_daily("interactions", interactions(spark, base, as_of, since), as_of, INTERACTIONS_SCHEMA)
+    st.write_daily("token_quarantine", invalid_item_tokens(spark, base, as_of, since), as_of, QUARANTINE_SCHEMA, since)
+    return st.write_daily("interactions", interactions(spark, base, as_of, since), as_of, INTERACTIONS_SCHEMA, since)
 
 
 def audience_purchases(spark: SparkSession, base: str, as_of=None, since: dt.date = config.SINCE) -> DataFrame:

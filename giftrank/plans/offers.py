@@ -15,7 +15,7 @@ from giftrank.operators import offers as off
 from giftrank.operators import slates as sl
 from giftrank.plans.audience import refreshed_ledger
 from giftrank.plans.stores import OFFERED, StopAfter, Store
-from giftrank.session import as_of_value, checkpoint_dir
+from giftrank.session import as_of_value, checkpoint_dir, version_key
 from giftrank.sources import dimensions as dims
 from giftrank.sources.tables import read_table
 
@@ -252,8 +252,7 @@ def record_offers(spark: SparkSession, base: str, as_of=None, since: dt.date = c
     as_of = as_of_value(spark, as_of)
     st = Store(spark, store)
     recommend_offers(spark, base, as_of, since, store=st.root)
-    versions = [v for v in st.ledger_versions() if v.endswith(OFFERED)]
-    return st.table("ledger").read(versions[-1], "account_id bigint, claimed_on date")
+    return st.table("ledger").read(f"{version_key(as_of)}-{OFFERED}", "account_id bigint, claimed_on date")
 
 
 def redirect_offers(spark: SparkSession, base: str, testers: DataFrame, as_of=None,

@@ -32,7 +32,7 @@ class Store:
     def ledger_before(self, base: str, as_of: dt.datetime) -> DataFrame:
         """The ledger a run at ``as_of`` starts from: the latest committed
         version of an earlier day, else the initial ledger table."""
-        version = self.table("ledger").latest_before(version_key(as_of))
+        version = self.table("ledger").latest_before(version_key(dt.datetime.combine(as_of, dt.time())))
         if version is None:
             return read_table(self.spark, base, "ledger")
         return self.table("ledger").read(version, SCHEMAS["ledger"])
@@ -46,8 +46,11 @@ class Store:
         return self.table("ledger").versions()
 
     # daily outputs ----------------------------------------------------------
-    def write_daily(self, name: str, df: DataFrame, as_of: dt.datetime, schema: str | None = None) -> DataFrame:
-        version = version_key(as_of)
+    def write_daily(self, name: str, df: DataFrame, as_of: dt.datetime, schema: str | None = None,
+                    since: dt.date | None = None) -> DataFrame:
+        """Write and read back the version of this run time and, if it shapes
+        the table, of this start of history."""
+        version = version_key(as_of) + (f"-since{since:%Y%m%d}" if since else "")
         self.table(name).write(df, version)
         return self.table(name).read(version, schema)
 

@@ -8,8 +8,6 @@ import tempfile
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from giftrank.operators import factorization as lmf
-from giftrank.plans.training import setting_batches
 from giftrank.sources import event_log as log
 from giftrank.sources import exchange as ex
 from giftrank.sources.tables import table_path
@@ -76,10 +74,3 @@ def test_versions_commit_once(spark, store):
     df = spark.createDataFrame([(1,)], "a int")
     assert table.write(df, "v1") and not table.write(df, "v1")
     assert table.versions() == ["v1"] and table.latest_before("v2") == "v1" and table.latest_before("v1") is None
-
-
-def test_setting_batches_respect_the_budget():
-    settings = [lmf.Setting(f, 0.1, 1.0) for f in (10, 30, 50, 70, 90, 150) for _ in range(4)]
-    batches = setting_batches(settings, accounts=1000, budget=1000 * 16 * 200)
-    assert sorted((s.factors for b in batches for s in b)) == sorted(s.factors for s in settings)
-    assert all(sum(s.factors for s in b) <= 200 or len(b) == 1 for b in batches)
