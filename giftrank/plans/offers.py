@@ -255,9 +255,12 @@ def record_offers(spark: SparkSession, base: str, as_of=None, since: dt.date = c
     return st.table("ledger").read(f"{version_key(as_of)}-{OFFERED}", "account_id bigint, claimed_on date")
 
 
-def redirect_offers(spark: SparkSession, base: str, testers: DataFrame, as_of=None,
-                    since: dt.date = config.SINCE, n: int | None = None) -> DataFrame:
+def override_recipients(spark: SparkSession, base: str, as_of=None, since: dt.date = config.SINCE,
+                        n: int | None = None) -> DataFrame:
     """Today's offers for the audience list with the first ``n`` of them (in
-    account order) sent to the given test accounts and groups instead; for
+    account order) sent to the listed test recipients and groups instead; for
     checking the receiving system end to end without reaching real players."""
+    testers = read_table(spark, base, "testers").select(
+        F.col("line_no").alias("pos"), F.col("tester_id").alias("account_id"), F.col("test_group").alias("group")
+    )
     return off.override_recipients(offers_frame(spark, base, as_of, since), testers, n)

@@ -25,6 +25,7 @@ SCHEMAS = {
     "account_factors": "account_id bigint, factors array<double>, bias double",
     "ledger": "account_id bigint, claimed_on date",
     "audience_list": "account_id bigint",
+    "testers": "line_no bigint, tester_id string, test_group string",
 }
 
 
