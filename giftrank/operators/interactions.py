@@ -143,15 +143,19 @@ def interaction_pivot(totals: DataFrame, items: list[str] | None = None) -> Data
     """Wide matrix: one row per account, one column per item, missing cells 0."""
     if items is None:
         items = matrix_items(totals)
-    wide = totals.groupBy("account_id").pivot("item", items).agg(F.sum("quantity"))
-    cells = [F.coalesce(wide[f"`{c}`"], F.lit(0)).cast("bigint").alias(c) for c in items]
+    wide = _numbered(totals.groupBy("account_id").pivot("item", items).agg(F.sum("quantity")))
+    cells = [F.coalesce(f"c{i}", F.lit(0)).cast("bigint").alias(c) for i, c in enumerate(items)]
     return wide.select("account_id", *cells)
 
 
+def _numbered(wide: DataFrame) -> DataFrame:
+    """Item columns by position, as names may differ in case only."""
+    return wide.toDF("account_id", *(f"c{i}" for i in range(len(wide.columns) - 1)))
+
+
 def interaction_unpivot(wide: DataFrame) -> DataFrame:
-    """Wide matrix back to long ``(account_id, item, quantity)``, zeros included."""
-    items = [c for c in wide.columns if c != "account_id"]
-    cells = [wide[f"`{c}`"].alias(c) for c in items]
-    return wide.select("account_id", *cells).unpivot("account_id", items, "item", "quantity").select(
-        "account_id", "item", F.col("quantity").cast("bigint").alias("quantity")
-    )
+    """Wide matrix, accounts first, back to long ``(account_id, item, quantity)``, zeros included."""
+    cells = [
+        F.struct(F.lit(c).alias("item"), F.col(f"c{i}").cast("bigint").alias("quantity")) for i, c in enumerate(wide.columns[1:])
+    ]
+    return _numbered(wide).select("account_id", F.inline(F.array(*cells)))

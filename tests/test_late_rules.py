@@ -37,3 +37,11 @@ def test_a_run_starts_from_an_earlier_day(spark, store):
     kept.write_ledger(ledger(1), dt.datetime(2024, 3, 30, 20), OFFERED)
     kept.write_ledger(ledger(2), dt.datetime(2024, 3, 31, 8), OFFERED)
     assert kept.ledger_before("", dt.datetime(2024, 3, 31, 12)).select(F.max("account_id")).first()[0] == 1
+
+
+def test_wide_export_keeps_items_that_differ_in_case(spark):
+    totals = spark.createDataFrame([(1, "card", 2), (1, "Card", 3), (2, "a.b", 4)], "account_id long, item string, quantity long")
+    wide = it.interaction_pivot(totals)
+    assert wide.columns == ["account_id", "Card", "a.b", "card"]
+    rows = {(r.account_id, r.item): r.quantity for r in it.interaction_unpivot(wide).collect()}
+    assert rows == {(1, "card"): 2, (1, "Card"): 3, (1, "a.b"): 0, (2, "card"): 0, (2, "Card"): 0, (2, "a.b"): 4}
