@@ -108,7 +108,7 @@ def build_audience(spark: SparkSession, base: str, as_of=None, since: dt.date =
     as_of = as_of_value(spark, as_of)
     st = Store(spark, store)
     checkpoint_dir(spark)
-    done = st.daily("audience", as_of, SCHEMAS["audience_list"])
+    done = st.daily("audience", as_of, SCHEMAS["audience_list"], since)
     if done is None:
         audience, refreshed = select_audience(spark, base, as_of, st.ledger_before(base, as_of), since)
         audience = audience.checkpoint()
@@ -116,7 +116,7 @@ def build_audience(spark: SparkSession, base: str, as_of=None, since: dt.date =
             raise EmptyAudience(f"the audience for {as_of} is empty")
         if commit_ledger:
             st.write_ledger(refreshed, as_of, REFRESHED)
-        done = st.write_daily("audience", audience, as_of, SCHEMAS["audience_list"])
+        done = st.write_daily("audience", audience, as_of, SCHEMAS["audience_list"], since)
     return done
 
 

@@ -1,5 +1,5 @@
-"""The daily offer cycle and the jobs built on it: restart after a stop and
-replay over past days."""
+"""The daily offer cycle and the jobs built on it: restart after a stop, replay
+over past days, a run from raw files, and what became of the offers."""
 
 from __future__ import annotations
 
@@ -8,14 +8,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from giftrank import config
-from giftrank.plans.audience import EmptyAudience, build_audience, refreshed_ledger
-from giftrank.plans.offers import recommend
+from giftrank.operators import offers as off
+from giftrank.plans.audience import EmptyAudience, build_audience, refreshed_ledger, select_audience
+from giftrank.plans.offers import OFFERS_SCHEMA, batch_key, offers_frame, recommend
 from giftrank.plans.stores import OFFERED, StopAfter, Store
-from giftrank.session import as_of_value, version_key
-from giftrank.sources.tables import SCHEMAS
+from giftrank.session import as_of_value
+from giftrank.sources import event_log as log
+from giftrank.sources.dimensions import CATALOG_SHEET, GIFTS_SHEET, read_sheet_csv
+from giftrank.sources.tables import SCHEMAS, Tables, read_table
 
 
-def daily_offer_cycle(spark: SparkSession, base: str, as_of=None, since: dt.date = config.SINCE,
+def daily_offer_cycle(spark: SparkSession, base: str | Tables, as_of=None, since: dt.date = config.SINCE,
                       store: str | None = None, stop_after: str | None = None,
                       allow_empty: bool = False) -> DataFrame:
     """Run the audience job, then the offer job with that audience, and
@@ -42,7 +45,53 @@ def daily_offer_cycle(spark: SparkSession, base: str, as_of=None, since: dt.date
         raise StopAfter("audience")
     ledger = refreshed_ledger(spark, base, as_of, st.ledger_before(base, as_of))
     recommend(spark, base, as_of, since, audience=audience, store=st.root, ledger=ledger, stop_after=stop_after)
-    return st.table("ledger").read(f"{version_key(as_of)}-{OFFERED}", SCHEMAS["ledger"])
+    return st.ledger_after(as_of)
+
+
+def offers_of_day(spark: SparkSession, as_of: dt.datetime, since: dt.date, st: Store) -> DataFrame | None:
+    """The offers that the daily cycle has written for a run time, if any."""
+    audience = st.daily("audience", as_of, SCHEMAS["audience_list"], since)
+    return None if audience is None else st.daily("offers", as_of, OFFERS_SCHEMA, batch_key(audience, since))
+
+
+def daily_run_from_files(spark: SparkSession, base: str, events: str, catalog: str, gifts: str, as_of=None,
+                         since: dt.date = config.SINCE, store: str | None = None) -> DataFrame:
+    """The day's offers from files as they arrive.
+
+    ``events`` is a folder of raw event files, one folder ``landed_on=<date>``
+    for each day of arrival; days that the stored event log lacks are landed
+    first. ``catalog`` and ``gifts`` are CSV exports of the hand-kept sheets.
+    The daily cycle then reads events from the stored log alone, and all other
+    tables from the folder ``base``.
+    """
+    as_of = as_of_value(spark, as_of)
+    st = Store(spark, store)
+    stored = f"{st.root}/event_log"
+    log.land_days(spark, events, stored, f"{st.root}/event_quarantine")
+    tables = Tables(base, {
+        "game_events": log.read_event_log(spark, stored),
+        "catalog": read_sheet_csv(spark, catalog, CATALOG_SHEET),
+        "gifts": read_sheet_csv(spark, gifts, GIFTS_SHEET),
+    })
+    daily_offer_cycle(spark, tables, as_of, since, st.root)
+    return offers_of_day(spark, as_of, since, st)
+
+
+def offer_outcomes(spark: SparkSession, base: str, as_of=None, since: dt.date = config.SINCE, days: int = 7,
+                   store: str | None = None) -> DataFrame:
+    """Accounts offered gifts at ``as_of``, per score tier, and how many of
+    them logged in and how many paid within ``days`` days after it.
+
+    Measures the offers that the day's cycle has written, or else those it
+    would make. Writes neither offers nor ledger. A tier without offers has zeros.
+    """
+    as_of = as_of_value(spark, as_of)
+    st = Store(spark, store)
+    offers = offers_of_day(spark, as_of, since, st)
+    if offers is None:
+        audience, _ = select_audience(spark, base, as_of, st.ledger_before(base, as_of), since)
+        offers = offers_frame(spark, base, as_of, since, audience)
+    return off.outcomes(offers, read_table(spark, base, "game_events"), as_of, days)
 
 
 def rerun_after_stop(spark: SparkSession, base: str, as_of=None, since: dt.date = config.SINCE,

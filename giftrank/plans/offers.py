@@ -4,20 +4,20 @@ gift ids per account, and the ledger update that follows."""
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from giftrank import config
 from giftrank.operators import interactions as it
-from giftrank.operators import ledger as led
 from giftrank.operators import offers as off
 from giftrank.operators import slates as sl
 from giftrank.plans.audience import refreshed_ledger
-from giftrank.plans.stores import OFFERED, StopAfter, Store
-from giftrank.session import as_of_value, checkpoint_dir, version_key
+from giftrank.plans.stores import StopAfter, Store
+from giftrank.session import as_of_value, checkpoint_dir
 from giftrank.sources import dimensions as dims
-from giftrank.sources.tables import read_table
+from giftrank.sources.tables import Tables, read_table
 
 OFFERS_SCHEMA = "account_id string, gift_ids array<string>, avg_score double, tier string, group string"
 
@@ -124,11 +124,11 @@ def unscorable_accounts(spark: SparkSession, base: str, as_of=None, since: dt.da
 
 
 def scored_slates(spark: SparkSession, base: str, as_of=None, since: dt.date = config.SINCE,
-                  audience: DataFrame | None = None) -> DataFrame:
+                  audience: DataFrame | None = None, weights: DataFrame | None = None) -> DataFrame:
     """Accounts with a full slate, checkpointed: the tier edges and every
     output read the same rows."""
     checkpoint_dir(spark)
-    return slate_frame(spark, base, as_of, since, audience).where(F.col("slate").isNotNull()).checkpoint(eager=True)
+    return slate_frame(spark, base, as_of, since, audience, weights=weights).where(F.col("slate").isNotNull()).checkpoint(eager=True)
 
 
 def collect_slates(spark: SparkSession, base: str, as_of=None, since: dt.date = config.SINCE) -> DataFrame:
@@ -195,10 +195,11 @@ def map_gifts(spark: SparkSession, base: str, as_of=None, since: dt.date = confi
 
 
 def offers_frame(spark: SparkSession, base: str, as_of=None, since: dt.date = config.SINCE,
-                 audience: DataFrame | None = None, split: bool = False, seed: int = config.SEED) -> DataFrame:
+                 audience: DataFrame | None = None, split: bool = False, seed: int = config.SEED,
+                 weights: DataFrame | None = None) -> DataFrame:
     """Offer rows for the audience, checked for missing gift labels before
     anything is written."""
-    slates = scored_slates(spark, base, as_of, since, audience)
+    slates = scored_slates(spark, base, as_of, since, audience, weights)
     df = sl.with_gift_ids(slates, dims.gift_map(dims.load_gifts(spark, base)))
     _require_labels(df)
     tiered = off.score_tiers(df.select("account_id", "mean", "gift_ids"))
@@ -206,33 +207,47 @@ def offers_frame(spark: SparkSession, base: str, as_of=None, since: dt.date = co
     return off.offer_rows(grouped)
 
 
-def recommend(spark: SparkSession, base: str, as_of=None, since: dt.date = config.SINCE,
-              audience: DataFrame | None = None, store: str | None = None, split: bool = False,
-              ledger: DataFrame | None = None, stop_after: str | None = None) -> DataFrame:
-    """Score the audience and write offers, report records and the ledger.
+def batch_key(audience: DataFrame, since: dt.date, split: bool = False, model: str = "") -> str:
+    """A name for the batch of offers of an audience and its parameters, whatever the order of the accounts."""
+    ids = sl.audience_ids(audience).agg(F.count("*"), F.sum(F.xxhash64("account_id").cast("decimal(38,0)"))).first()
+    return hashlib.sha1(repr((*ids, since, split, model)).encode()).hexdigest()[:16]
 
-    Order: check gift labels (fail before any write), write the offers,
-    write the report, then commit the ledger version with every offered
-    account pending. Fails if nobody gets an offer. Repeating a run whose
-    steps were committed reuses them.
-    """
-    as_of = as_of_value(spark, as_of)
-    st = Store(spark, store)
-    offers = st.daily("offers", as_of, OFFERS_SCHEMA)
+
+def write_offers(spark: SparkSession, base: str | Tables, as_of: dt.datetime, since: dt.date, audience: DataFrame,
+                 st: Store, key: str, split: bool = False, weights: DataFrame | None = None,
+                 stop_after: str | None = None) -> DataFrame:
+    """Write the offers of a batch, then their report records. Steps that were
+    committed are reused. Fails before any write if a gift label is missing or
+    nobody gets an offer."""
+    offers = st.daily("offers", as_of, OFFERS_SCHEMA, key)
     if offers is None:
-        fresh = offers_frame(spark, base, as_of, since, audience, split)
+        fresh = offers_frame(spark, base, as_of, since, audience, split, weights=weights)
         if fresh.isEmpty():
             raise RuntimeError(f"no offers for {as_of}")
-        offers = st.write_daily("offers", fresh, as_of, OFFERS_SCHEMA)
+        offers = st.write_daily("offers", fresh, as_of, OFFERS_SCHEMA, key)
     if stop_after == "offers":
         raise StopAfter("offers")
-    if st.daily("report", as_of) is None:
+    if st.daily("report", as_of, key=key) is None:
         ts = int(as_of.replace(tzinfo=dt.timezone.utc).timestamp())
-        st.write_daily("report", off.report_records(offers, ts), as_of)
+        st.write_daily("report", off.report_records(offers, ts), as_of, key=key)
     if stop_after == "report":
         raise StopAfter("report")
-    base_ledger = st.ledger_before(base, as_of) if ledger is None else ledger
-    st.write_ledger(led.record_offers(base_ledger, offers), as_of, OFFERED)
+    return offers
+
+
+def recommend(spark: SparkSession, base: str | Tables, as_of=None, since: dt.date = config.SINCE,
+              audience: DataFrame | None = None, store: str | None = None, split: bool = False,
+              ledger: DataFrame | None = None, stop_after: str | None = None) -> DataFrame:
+    """Score the audience and write offers, report records and, last, the
+    ledger version with every offered account pending. Repeating a run whose
+    steps were committed reuses them; another audience makes its own offers.
+    """
+    as_of = as_of_value(spark, as_of)
+    st = Store(spark, store)
+    audience = read_table(spark, base, "audience_list") if audience is None else audience
+    key = batch_key(audience, since, split)
+    offers = write_offers(spark, base, as_of, since, audience, st, key, split, stop_after=stop_after)
+    st.record_offers(st.ledger_before(base, as_of) if ledger is None else ledger, offers, as_of, key)
     return offers
 
 
@@ -252,7 +267,7 @@ def record_offers(spark: SparkSession, base: str, as_of=None, since: dt.date = c
     as_of = as_of_value(spark, as_of)
     st = Store(spark, store)
     recommend_offers(spark, base, as_of, since, store=st.root)
-    return st.table("ledger").read(f"{version_key(as_of)}-{OFFERED}", "account_id bigint, claimed_on date")
+    return st.ledger_after(as_of)
 
 
 def override_recipients(spark: SparkSession, base: str, as_of=None, since: dt.date = config.SINCE,

@@ -47,6 +47,6 @@ def statement(name: str, as_of: str = config.DEFAULT_AS_OF, since: dt.date = con
         "since": since.isoformat(),
         "audience_table": audience_table,
     }
-    if name in ("daily_offer_cycle", "rerun_after_stop"):
+    if name in ("daily_offer_cycle", "rerun_after_stop", "offer_outcomes"):
         params["audience_table"] = "built_audience"
     return _expand(name).format(**params)

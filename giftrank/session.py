@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+from uuid import uuid4
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -87,13 +88,7 @@ def store_dir(spark: SparkSession, store: str | None = None) -> str:
     configured = spark.conf.get(STORE_KEY, None)
     if configured:
         return configured.rstrip("/")
-    base = checkpoint_dir(spark)
-    local_master = spark.sparkContext.master.startswith("local")
-    if local_master and (base.startswith("file:") or base.startswith("/")):
-        local = base[5:] if base.startswith("file:") else base
-        return tempfile.mkdtemp(prefix="store-", dir=local)
-    stamp = dt.datetime.now().strftime("%Y%m%dT%H%M%S%f")
-    return f"{base.rstrip('/')}/store-{stamp}"
+    return f"{checkpoint_dir(spark).rstrip('/')}/store-{uuid4().hex}"
 
 
 SHIPPED_KEY = "giftrank.shippedPackage"

@@ -13,24 +13,32 @@ from pyspark.sql import functions as F
 from giftrank import config
 from giftrank.sources.tables import read_table
 
-CATALOG_CSV_SCHEMA = "line_no int, item string, category string"
-GIFTS_CSV_SCHEMA = "line_no int, label string, gift_id string"
+CATALOG_SHEET = "item string, category string"
+GIFTS_SHEET = "label string, gift_id string"
 
 
 def read_sheet_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a headed UTF-8 CSV export of a sheet with a declared schema.
+    """Read one headed UTF-8 CSV export of a sheet with a declared schema, and
+    number its lines from 1 as ``line_no``.
 
-    Spark's CSV reader skips a leading byte-order mark, so the first header
-    is not polluted by it. Values are kept as written (no trimming).
+    Values are kept as written: blanks and leading zeros stay, a quoted value
+    may hold line breaks and doubled quotes, ``""`` is an empty text and
+    nothing at all is NULL. Other headers than the declared ones are an error.
     """
     return (
         spark.read.schema(schema)
         .option("header", True)
+        .option("enforceSchema", False)
+        .option("multiLine", True)
+        .option("escape", '"')
         .option("encoding", "UTF-8")
+        .option("nullValue", "\u0000")  # no text of a sheet, so an empty text isn't taken for NULL
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST")
         .csv(path)
+        # A file with multi-line values is read by one task, so its rows are numbered in order.
+        .select((F.monotonically_increasing_id() + 1).cast("int").alias("line_no"), "*")
     )
 
 

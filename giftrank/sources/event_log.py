@@ -89,25 +89,46 @@ def land_events(spark: SparkSession, raw: DataFrame, log_path: str, quarantine_p
     """Append one batch of raw rows to the log; False if it was landed before."""
     if batch in landed_batches(spark, log_path):
         return False
+    _land(spark, raw, log_path, quarantine_path, [batch])
+    return True
+
+
+def land_days(spark: SparkSession, folder: str, log_path: str, quarantine_path: str) -> list[str]:
+    """Land the days of a raw folder, laid out as ``landed_on=<date>``, that the
+    log lacks; each day is a batch. Returns them, oldest first.
+
+    A backlog of days is written in one go, so that it leaves no more files
+    than a single batch would.
+    """
+    raw = spark.read.schema(f"{SCHEMAS['game_events']}, landed_on string").parquet(folder)
+    landed = landed_batches(spark, log_path)
+    days = sorted(r.landed_on for r in raw.select("landed_on").distinct().collect() if r.landed_on not in landed)
+    if days:
+        _land(spark, raw.where(F.col("landed_on").isin(days)), log_path, quarantine_path, days)
+    return days
+
+
+def _land(spark: SparkSession, raw: DataFrame, log_path: str, quarantine_path: str, batches: list[str]) -> None:
     valid, rejected = validate_events(raw)
-    VersionedTable(spark, quarantine_path).write(rejected, batch)
-    landing = f"{batch}-{uuid.uuid4().hex[:8]}"
+    VersionedTable(spark, quarantine_path).write(rejected, batches[-1])
+    landing = f"{batches[-1]}-{uuid.uuid4().hex[:8]}"
     (
-        valid.withColumn("landing", F.lit(landing))
+        # Brings each partition's rows together; large ones are split again by size.
+        valid.hint("rebalance", "event_date", "event_name")
+        .withColumn("landing", F.lit(landing))
         .write.mode("append")
         .partitionBy("event_date", "event_name", "landing")
         .parquet(f"{log_path}/data")
     )
-    spark.createDataFrame(
-        [(batch, landing, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], BATCH_SCHEMA
-    ).coalesce(1).write.mode("append").parquet(f"{log_path}/{BATCHES}")
-    return True
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    stamps = spark.createDataFrame([(batch, landing, now) for batch in batches], BATCH_SCHEMA)
+    stamps.coalesce(1).write.mode("append").parquet(f"{log_path}/{BATCHES}")
 
 
 def read_event_log(spark: SparkSession, log_path: str) -> DataFrame:
     """The stored log, recorded landings only; filters on event_date and
     event_name prune folders."""
-    landings = sorted(landed_batches(spark, log_path).values())
+    landings = sorted(set(landed_batches(spark, log_path).values()))
     schema = SCHEMAS["game_events"] + ", landing string"
     data = spark.read.schema(schema).parquet(f"{log_path}/data")
     names = [n for n, _ in FIELDS]

@@ -6,12 +6,9 @@ instead of silently changing a column type.
 
 from __future__ import annotations
 
-import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from giftrank.session import date_lit, ts_lit
 
 SCHEMAS = {
     "game_events": (
@@ -29,33 +26,21 @@ SCHEMAS = {
 }
 
 
+@dataclass(frozen=True)
+class Tables:
+    """A folder of tables, some of them replaced by other DataFrames. Jobs take
+    it wherever they take a folder."""
+
+    folder: str
+    replaced: dict[str, DataFrame]
+
+
 def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, base: str | Tables, name: str) -> DataFrame:
     """Read one input table with its declared schema."""
+    if isinstance(base, Tables):
+        return base.replaced[name] if name in base.replaced else read_table(spark, base.folder, name)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
-
-
-def scan_events(spark: SparkSession, base: str, names: list[str] | tuple[str, ...],
-                columns: list[str], since: dt.date | None = None,
-                until: dt.datetime | None = None,
-                date_from: dt.date | None = None, date_to: dt.date | None = None) -> DataFrame:
-    """Read chosen columns of the event log for some event names.
-
-    ``since``/``date_from``/``date_to`` bound ``event_date`` (the partition
-    column of the stored log, so they prune whole folders); ``until`` bounds
-    ``event_time``.
-    """
-    events = read_table(spark, base, "game_events")
-    cond = F.col("event_name").isin(list(names))
-    if since is not None:
-        cond = cond & (F.col("event_date") >= date_lit(since))
-    if date_from is not None:
-        cond = cond & (F.col("event_date") >= date_lit(date_from))
-    if date_to is not None:
-        cond = cond & (F.col("event_date") <= date_lit(date_to))
-    if until is not None:
-        cond = cond & (F.col("event_time") <= ts_lit(until))
-    return events.where(cond).select(*columns)
