@@ -45,8 +45,5 @@ SEED = 0
 # setting names one.
 DEFAULT_AS_OF = "2024-03-31 12:00:00"
 
-# Dimension tables (catalog, gifts, item factors) are hand-kept and small.
-# They are broadcast or folded into scalar values only below these bounds;
-# larger inputs take a shuffle join or fail with a clear message.
-MAX_DIMENSION_ROWS = 100_000
-MAX_MODEL_ITEMS = 20_000
+# Most item columns that the wide export of the interaction table may have.
+MAX_WIDE_ITEMS = 20_000

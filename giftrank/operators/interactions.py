@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from giftrank import config
 from giftrank.functions.items import item_key, item_tokens, rolled_up, token_name, token_quantity
 from giftrank.session import date_lit, ts_lit
-from giftrank.sources.dimensions import bounded_broadcast
 
 
 def free_spend_events(events: DataFrame, as_of: dt.datetime, since: dt.date = config.SINCE) -> DataFrame:
@@ -63,13 +62,13 @@ def invalid_item_tokens(tokens: DataFrame) -> DataFrame:
 
 def catalog_items(parsed: DataFrame, catalog: DataFrame) -> DataFrame:
     """Keep rows whose item key equals a catalog key exactly."""
-    keys = bounded_broadcast(catalog.select("item"))
+    keys = catalog.select("item")
     return parsed.join(keys, "item", "left_semi").select("account_id", "item", "quantity")
 
 
 def rollup_items(purchases: DataFrame, catalog: DataFrame, marker: str = config.APPAREL_MARKER) -> DataFrame:
     """Apparel keys become their catalog category; other rows are unchanged."""
-    dim = bounded_broadcast(catalog.select("item", "category"))
+    dim = catalog.select("item", "category")
     return purchases.join(dim, "item", "left").select(
         "account_id", rolled_up(F.col("item"), F.col("category"), marker).alias("item"), "quantity"
     )
@@ -77,7 +76,7 @@ def rollup_items(purchases: DataFrame, catalog: DataFrame, marker: str = config.
 
 def catalog_purchases(parsed: DataFrame, catalog: DataFrame, marker: str = config.APPAREL_MARKER) -> DataFrame:
     """Allow-list and roll-up in one broadcast join; apparel without a category is left out."""
-    dim = bounded_broadcast(catalog.select("item", "category"))
+    dim = catalog.select("item", "category")
     return parsed.join(dim, "item", "inner").select(
         "account_id", rolled_up(F.col("item"), F.col("category"), marker).alias("item"), "quantity"
     ).where(F.col("item").isNotNull())
@@ -130,7 +129,7 @@ def minmax_scale(totals: DataFrame) -> DataFrame:
     )
 
 
-def matrix_items(totals: DataFrame, limit: int = config.MAX_MODEL_ITEMS) -> list[str]:
+def matrix_items(totals: DataFrame, limit: int = config.MAX_WIDE_ITEMS) -> list[str]:
     """Sorted distinct items of the matrix; item-sized, checked against ``limit``."""
     items = totals.select("item").distinct()
     n = items.count()

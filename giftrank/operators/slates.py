@@ -1,11 +1,11 @@
 """Scoring the audience and turning scores into three-item slates.
 
-Per account everything happens inside one row: the model's item table is a
-small scalar array attached to each account, and scoring, the unseen filter,
-the top-50 cut, categories, the progression filter, the first three and the
-random fillers are array expressions. So after the account-keyed joins there
-is no further shuffle, and no account x item table is ever materialised
-except where a caller asks for it (``score_items``).
+Every account meets the model's items in blocks of a fixed size, each block
+keeps its best unseen items, and the best of all blocks are the account's
+candidates. The category rules, the first three, the random fillers and the
+labels are array expressions on that one row per account, without a shuffle.
+No account x item table is materialised except where a caller asks for it
+(``score_items``).
 """
 
 from __future__ import annotations
@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 from giftrank import config
 from giftrank.functions.hashing import seeded_hash
 from giftrank.functions.scores import clip_score, dot
-from giftrank.sources.dimensions import checked_size
 
-SCORE_STRUCT = "struct<item:string,score:double>"
+BLOCK_ITEMS = 4096  # items scored in one row
 
 
 def audience_ids(audience: DataFrame) -> DataFrame:
@@ -31,16 +30,22 @@ def known_accounts(ids: DataFrame, account_factors: DataFrame) -> DataFrame:
     return ids.join(account_factors.select("account_id", "factors", "bias"), "account_id", "inner")
 
 
-def item_table(item_factors: DataFrame, limit: int = config.MAX_MODEL_ITEMS) -> Column:
-    """All model items as one scalar array of (item, factors, bias), sorted by item.
+def item_blocks(item_factors: DataFrame, size: int = BLOCK_ITEMS) -> DataFrame:
+    """The model's items in rows of about ``size`` items each: ``items``, an
+    array of (item, factors, bias) and, if the table has it, category."""
+    fields = [c for c in ("item", "factors", "bias", "category") if c in item_factors.columns]
+    blocks = -(-item_factors.count() // size) or 1
+    return item_factors.groupBy(F.pmod(F.xxhash64("item"), F.lit(blocks)).alias("block")).agg(
+        F.collect_list(F.struct(*fields)).alias("items")
+    ).select("items")
 
-    The item side is bounded by the hand-kept catalog; its size is checked
-    before it is attached to every account row.
-    """
-    checked_size(item_factors, limit, "item factor table")
-    return item_factors.agg(
-        F.sort_array(F.collect_list(F.struct("item", "factors", "bias"))).alias("items")
-    ).scalar()
+
+def with_item_categories(item_factors: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Add each item's catalog category. Items missing from the catalog
+    (rolled-up apparel) are categories already."""
+    listed = catalog.select("item", F.struct("category").alias("line"))
+    category = F.when(F.col("line").isNull(), F.col("item")).otherwise(F.col("line.category"))
+    return item_factors.join(listed, "item", "left").withColumn("category", category).drop("line")
 
 
 def seen_items(weights: DataFrame, ids: DataFrame) -> DataFrame:
@@ -56,18 +61,15 @@ def seen_items(weights: DataFrame, ids: DataFrame) -> DataFrame:
     )
 
 
-def with_scores(known: DataFrame, items: Column) -> DataFrame:
-    """Add ``scores``: array of (item, score) over every model item."""
-    return known.withColumn("_items", items).withColumn(
+def with_scores(known: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Each account once per block of items, with ``scores``: the block's items
+    and their scores, and what else the block tells of them."""
+    extra = [f.name for f in blocks.schema["items"].dataType.elementType if f.name not in ("item", "factors", "bias")]
+    score = lambda i: dot(F.col("factors"), i["factors"]) + F.col("bias") + i["bias"]
+    return known.crossJoin(blocks).withColumn(
         "scores",
-        F.transform(
-            F.col("_items"),
-            lambda i: F.struct(
-                i["item"].alias("item"),
-                (dot(F.col("factors"), i["factors"]) + F.col("bias") + i["bias"]).alias("score"),
-            ),
-        ),
-    ).drop("_items")
+        F.transform("items", lambda i: F.struct(i["item"].alias("item"), score(i).alias("score"), *(i[c].alias(c) for c in extra))),
+    ).drop("items")
 
 
 def with_unseen(scored: DataFrame, seen: DataFrame) -> DataFrame:
@@ -82,44 +84,23 @@ def with_unseen(scored: DataFrame, seen: DataFrame) -> DataFrame:
     )
 
 
-def with_candidates(df: DataFrame, n: int = config.N_CANDIDATES) -> DataFrame:
-    """Add ``candidates``: the first ``n`` unseen items by score descending,
-    ties by item, each with its 1-based ``rank``."""
-    ordered = F.array_sort(
-        F.transform(F.col("unseen"), lambda s: F.struct((-s["score"]).alias("k"), s["item"].alias("item"), s["score"].alias("score")))
-    )
-    top = F.slice(ordered, 1, n)
-    return df.withColumn(
-        "candidates",
-        F.transform(top, lambda s, i: F.struct((i + 1).alias("rank"), s["item"].alias("item"), s["score"].alias("score"))),
-    )
-
-
-def with_categories(df: DataFrame, catalog: Column) -> DataFrame:
-    """Give each candidate its catalog category; items missing from the
-    catalog (rolled-up apparel) are categories already."""
-    df = df.withColumn("_catalog", catalog)
-    return df.withColumn(
-        "categorized",
-        F.transform(
-            F.col("candidates"),
-            lambda c: F.struct(
-                c["rank"].alias("rank"),
-                c["item"].alias("item"),
-                c["score"].alias("score"),
-                F.when(F.map_contains_key(F.col("_catalog"), c["item"]), F.try_element_at(F.col("_catalog"), c["item"]))
-                .otherwise(c["item"])
-                .alias("category"),
-            ),
-        ),
-    ).drop("_catalog")
+def top_candidates(df: DataFrame, n: int = config.N_CANDIDATES) -> DataFrame:
+    """One row per account with ``candidates``: its first ``n`` unseen items by
+    score descending, ties by item, each with its 1-based ``rank``. Every block
+    hands on its own first ``n`` only."""
+    extra = [f.name for f in df.schema["unseen"].dataType.elementType if f.name not in ("item", "score")]
+    keyed = F.transform("unseen", lambda s: F.struct((-s["score"]).alias("k"), s["item"].alias("item"), s["score"].alias("score"), *(s[c].alias(c) for c in extra)))
+    best = df.select("account_id", F.slice(F.array_sort(keyed), 1, n).alias("best"))
+    merged = best.groupBy("account_id").agg(F.slice(F.array_sort(F.flatten(F.collect_list("best"))), 1, n).alias("best"))
+    ranked = F.transform("best", lambda s, i: F.struct((i + 1).alias("rank"), *(s[c].alias(c) for c in ("item", "score", *extra))))
+    return merged.select("account_id", ranked.alias("candidates"))
 
 
 def with_allowed(df: DataFrame, marker: str = config.EXCLUDE_MARKER) -> DataFrame:
     """Drop candidates whose category holds ``marker``. Ranks are kept, so
     the top-n cut happened before this filter."""
     return df.withColumn(
-        "allowed", F.filter(F.col("categorized"), lambda c: ~c["category"].contains(marker))
+        "allowed", F.filter(F.col("candidates"), lambda c: ~c["category"].contains(marker))
     )
 
 

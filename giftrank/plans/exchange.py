@@ -19,7 +19,7 @@ from giftrank.functions.items import item_tokens, rolled_up
 from giftrank.session import as_of_value, checkpoint_dir, version_key
 from giftrank.sources import event_log as log
 from giftrank.sources import exchange as ex
-from giftrank.sources.dimensions import bounded_broadcast, load_catalog
+from giftrank.sources.dimensions import load_catalog
 from giftrank.sources.tables import read_table, table_path
 
 
@@ -64,7 +64,7 @@ def landed_spend_totals(events: DataFrame, catalog: DataFrame, first_day: dt.dat
         "account_id", "event_time", "reason", "landed_on", F.explode(item_tokens(F.col("item_list"))).alias("token")
     )
     parsed = it.parse_tokens(tokens).where(F.col("quantity").isNotNull() & F.col("item").isNotNull())
-    dim = bounded_broadcast(catalog.select("item", "category"))
+    dim = catalog.select("item", "category")
     rolled = parsed.join(dim, "item", "inner").select(
         "landed_on", "account_id", rolled_up(F.col("item"), F.col("category"), config.APPAREL_MARKER).alias("item"), "quantity"
     ).where(F.col("item").isNotNull())

@@ -29,11 +29,12 @@ def model_weights(spark: SparkSession, base: str, as_of: dt.datetime, since: dt.
 
 
 def scored_accounts(spark: SparkSession, base: str, ids: DataFrame | None = None) -> DataFrame:
-    """Audience accounts known to the model with ``scores`` over every item.
-    ``ids`` are distinct account ids (the audience list by default)."""
+    """Audience accounts known to the model with ``scores`` over every item, a
+    row per block of items. ``ids`` are distinct account ids (the audience list by default)."""
     ids = sl.audience_ids(read_table(spark, base, "audience_list")) if ids is None else ids
     known = sl.known_accounts(ids, read_table(spark, base, "account_factors"))
-    return sl.with_scores(known, sl.item_table(read_table(spark, base, "item_factors")))
+    items = sl.with_item_categories(read_table(spark, base, "item_factors"), dims.load_catalog(spark, base))
+    return sl.with_scores(known, sl.item_blocks(items))
 
 
 def slate_frame(spark: SparkSession, base: str, as_of=None, since: dt.date = config.SINCE,
@@ -41,7 +42,7 @@ def slate_frame(spark: SparkSession, base: str, as_of=None, since: dt.date = con
                 marker: str = config.EXCLUDE_MARKER, seed: int = config.SEED,
                 weights: DataFrame | None = None) -> DataFrame:
     """One row per scorable audience account holding every step of its slate
-    as array columns: ``candidates``, ``categorized``, ``allowed``, ``top``,
+    as array columns: ``candidates``, ``allowed``, ``top``,
     ``slate`` (NULL when nothing survives), ``mean``, ``labels``.
 
     ``weights`` are the scaled cells the model was fitted on (stored with
@@ -53,8 +54,7 @@ def slate_frame(spark: SparkSession, base: str, as_of=None, since: dt.date = con
     catalog = dims.load_catalog(spark, base)
     weights = model_weights(spark, base, as_of, since) if weights is None else weights
     df = sl.with_unseen(scored_accounts(spark, base, ids), sl.seen_items(weights, ids))
-    df = sl.with_candidates(df, n)
-    df = sl.with_categories(df, dims.catalog_map(catalog))
+    df = sl.top_candidates(df, n)
     df = sl.with_allowed(df, marker)
     df = sl.with_top_slate(df, k)
     df = sl.with_backfill(df, dims.allowed_category_array(catalog, marker), k, seed)
@@ -83,7 +83,7 @@ def top_candidates(spark: SparkSession, base: str, as_of=None, since: dt.date =
 
 def categorize_candidates(spark: SparkSession, base: str, as_of=None, since: dt.date = config.SINCE) -> DataFrame:
     """Candidates with their category."""
-    return sl.explode_array(slate_frame(spark, base, as_of, since), "categorized", ["rank", "item", "score", "category"])
+    return sl.explode_array(slate_frame(spark, base, as_of, since), "candidates", ["rank", "item", "score", "category"])
 
 
 def exclude_categories(spark: SparkSession, base: str, as_of=None, since: dt.date = config.SINCE,

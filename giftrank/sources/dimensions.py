@@ -1,8 +1,7 @@
 """The two hand-kept sheets: item catalog and gift table.
 
-Both are small and fixed in size, so they are used as broadcast sides or as
-single scalar values (a map or an array) attached to every row. Their size is
-checked before that; a sheet over the bound takes a plain shuffle join.
+Both are small and fixed in size. Joins with them carry no hint: Spark
+broadcasts a sheet while its size is under ``spark.sql.autoBroadcastJoinThreshold``.
 """
 
 from __future__ import annotations
@@ -62,31 +61,8 @@ def load_gifts(spark: SparkSession, base: str) -> DataFrame:
     return dedupe_gifts(read_table(spark, base, "gifts"))
 
 
-def checked_size(df: DataFrame, limit: int, what: str) -> int:
-    """Count a dimension and fail if it is past the bound it is used under."""
-    n = df.count()
-    if n > limit:
-        raise ValueError(f"{what} has {n} rows, over the bound of {limit} for a broadcast dimension")
-    return n
-
-
-def bounded_broadcast(df: DataFrame, limit: int = config.MAX_DIMENSION_ROWS) -> DataFrame:
-    """Broadcast a dimension whose row count is within ``limit``; otherwise
-    return it unhinted so the join falls back to a shuffle join."""
-    return F.broadcast(df) if df.count() <= limit else df
-
-
-def catalog_map(catalog: DataFrame, limit: int = config.MAX_DIMENSION_ROWS) -> Column:
-    """The deduplicated catalog as one scalar map item -> category."""
-    checked_size(catalog, limit, "catalog")
-    return catalog.agg(
-        F.map_from_entries(F.collect_list(F.struct("item", "category"))).alias("m")
-    ).scalar()
-
-
-def gift_map(gifts: DataFrame, limit: int = config.MAX_DIMENSION_ROWS) -> Column:
-    """The deduplicated gift table as one scalar map label -> gift id."""
-    checked_size(gifts, limit, "gift table")
+def gift_map(gifts: DataFrame) -> Column:
+    """The deduplicated gift table, a hand-kept sheet, as one scalar map label -> gift id."""
     return gifts.agg(
         F.map_from_entries(F.collect_list(F.struct("label", "gift_id"))).alias("m")
     ).scalar()
@@ -117,4 +93,4 @@ def missing_gift_labels(catalog: DataFrame, gifts: DataFrame,
         .select("category", F.explode(occurrences).alias("n"))
         .select(F.concat(F.col("category"), F.col("n").cast("string")).alias("label"))
     )
-    return labels.join(bounded_broadcast(gifts.select("label")), "label", "left_anti")
+    return labels.join(gifts.select("label"), "label", "left_anti")

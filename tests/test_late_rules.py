@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from giftrank.operators import audience as aud
 from giftrank.operators import interactions as it
 from giftrank.operators import offers as off
+from giftrank.operators import slates as sl
 from giftrank.plans.stores import OFFERED, Store
 
 
@@ -45,3 +46,14 @@ def test_wide_export_keeps_items_that_differ_in_case(spark):
     assert wide.columns == ["account_id", "Card", "a.b", "card"]
     rows = {(r.account_id, r.item): r.quantity for r in it.interaction_unpivot(wide).collect()}
     assert rows == {(1, "card"): 2, (1, "Card"): 3, (1, "a.b"): 0, (2, "card"): 0, (2, "Card"): 0, (2, "a.b"): 4}
+
+
+def test_candidates_do_not_depend_on_item_blocks(spark):
+    items = spark.createDataFrame([(f"i{i:03d}", [float(i % 5), 1.0], (i * 7 % 11) / 8) for i in range(200)], "item string, factors array<double>, bias double")
+    known = spark.createDataFrame([(1, [1.0, 0.5], 0.0), (2, [-1.0, 0.25], 1.0)], "account_id long, factors array<double>, bias double")
+    seen = spark.createDataFrame([(1, ["i004", "i009"])], "account_id long, seen array<string>")
+    found = [
+        {r.account_id: r.candidates for r in sl.top_candidates(sl.with_unseen(sl.with_scores(known, sl.item_blocks(items, size)), seen), 9).collect()}
+        for size in (1000, 7)
+    ]
+    assert found[0] == found[1] and len(found[0][1]) == 9 and "i004" not in {c.item for c in found[0][1]}

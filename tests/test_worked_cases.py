@@ -108,7 +108,7 @@ def slate_rows(spark, ranked):
     for account, cands in ranked.items():
         rows.append((account, [(i + 1, item, score, cat) for i, (item, cat, score) in enumerate(cands)]))
     return spark.createDataFrame(
-        rows, "account_id bigint, categorized array<struct<rank:int,item:string,score:double,category:string>>"
+        rows, "account_id bigint, candidates array<struct<rank:int,item:string,score:double,category:string>>"
     )
 
 
@@ -175,7 +175,7 @@ def test_precision_library_form(spark):
         [("a", [0.0], 3.0), ("e", [0.0], 2.0), ("f", [0.0], 1.0), ("b", [0.0], -1.0), ("c", [0.0], -2.0), ("d", [0.0], -3.0)],
         "item string, factors array<double>, bias double",
     )
-    row = ev.precision_at_k(split, factors, sl.item_table(items), k=3).first()
+    row = ev.precision_at_k(split, factors, items, k=3).first()
     assert row.accounts == 2 and row.precision == 2 / (1 + 3)
 
 
