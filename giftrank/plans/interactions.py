@@ -12,7 +12,7 @@ from giftrank import config
 from giftrank.operators import interactions as it
 from giftrank.operators.indexing import range_index
 from giftrank.plans.stores import Store
-from giftrank.session import as_of_value
+from giftrank.session import as_of_value, checkpoint_dir
 from giftrank.sources.dimensions import load_catalog
 from giftrank.sources.tables import read_table
 
@@ -78,8 +78,13 @@ def audience_purchases(spark: SparkSession, base: str, as_of=None, since: dt.dat
 
 
 def minmax_scale(spark: SparkSession, base: str, as_of=None, since: dt.date = config.SINCE) -> DataFrame:
-    """Implicit-feedback weights in (0, 1] per (account, item)."""
-    return it.minmax_scale(interactions(spark, base, as_of, since))
+    """Implicit-feedback weights in (0, 1] per (account, item).
+
+    The totals are checkpointed: scaling reads them several times, the event
+    log once.
+    """
+    checkpoint_dir(spark)
+    return it.minmax_scale(interactions(spark, base, as_of, since).checkpoint())
 
 
 def interaction_pivot(spark: SparkSession, base: str, as_of=None, since: dt.date = config.SINCE) -> DataFrame:

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from giftrank import config
-from giftrank.operators import interactions as it
 from giftrank.operators import offers as off
 from giftrank.operators import slates as sl
 from giftrank.plans.audience import refreshed_ledger
+from giftrank.plans.interactions import minmax_scale
 from giftrank.plans.stores import StopAfter, Store
 from giftrank.session import as_of_value, checkpoint_dir
 from giftrank.sources import dimensions as dims
@@ -22,12 +22,6 @@ from giftrank.sources.tables import Tables, read_table
 OFFERS_SCHEMA = "account_id string, gift_ids array<string>, avg_score double, tier string, group string"
 
 
-def model_weights(spark: SparkSession, base: str, as_of: dt.datetime, since: dt.date) -> DataFrame:
-    """Scaled interaction weights: the cells the model has seen."""
-    totals = it.build_interactions(read_table(spark, base, "game_events"), dims.load_catalog(spark, base), as_of, since)
-    return it.minmax_scale(totals)
-
-
 def scored_accounts(spark: SparkSession, base: str, ids: DataFrame | None = None) -> DataFrame:
     """Audience accounts known to the model with ``scores`` over every item, a
     row per block of items. ``ids`` are distinct account ids (the audience list by default)."""
@@ -52,7 +46,7 @@ def slate_frame(spark: SparkSession, base: str, as_of=None, since: dt.date = con
     audience = read_table(spark, base, "audience_list") if audience is None else audience
     ids = sl.audience_ids(audience)
     catalog = dims.load_catalog(spark, base)
-    weights = model_weights(spark, base, as_of, since) if weights is None else weights
+    weights = minmax_scale(spark, base, as_of, since) if weights is None else weights
     df = sl.with_unseen(scored_accounts(spark, base, ids), sl.seen_items(weights, ids))
     df = sl.top_candidates(df, n)
     df = sl.with_allowed(df, marker)
@@ -71,7 +65,7 @@ def unseen_items(spark: SparkSession, base: str, as_of=None, since: dt.date = co
     """Scored items minus the ones the account already bought."""
     as_of = as_of_value(spark, as_of)
     ids = sl.audience_ids(read_table(spark, base, "audience_list"))
-    df = sl.with_unseen(scored_accounts(spark, base, ids), sl.seen_items(model_weights(spark, base, as_of, since), ids))
+    df = sl.with_unseen(scored_accounts(spark, base, ids), sl.seen_items(minmax_scale(spark, base, as_of, since), ids))
     return sl.explode_array(df, "unseen", ["item", "score"])
 
 
