@@ -12,8 +12,6 @@ task of its own; a pair returns at most ``k`` rows per query.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import pandas as pd
