@@ -5,14 +5,16 @@ cells of bounded size, and several islands per cell evolve packings of it: a
 crossover injects whole well-filled sequences of one parent into another,
 removes the sequences that now hold a piece twice, and puts the displaced
 pieces back where they fit best. Between epochs each island hands its elite to
-the next. The sequences that a cell leaves poorly filled are opened and packed
-again together with those of other cells, until one cell is left.
+the next. The sequences that a cell leaves poorly filled are opened, dealt into
+new cells and packed again together with those of other cells, until one cell
+holds them all or mixing them anew hardly saves any.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from math import inf, isqrt
 from random import Random
 from zlib import crc32
 
@@ -133,10 +135,17 @@ def _evolve_cells(cells: DataFrame, capacity: int, epoch: int) -> DataFrame:
     return cells.select("cell", "island", "lengths", "elites").mapInArrow(run, "cell int, island int, bins array<array<int>>, score double")
 
 
-def _pack_level(open_: DataFrame, n_cells: int, capacity: int) -> DataFrame:
-    """``row, length, cell, bin, offset, filled`` of every open piece."""
+def _cells_for(n_pieces: int) -> int:
+    """Over how many cells to deal so many pieces. Several cells get six standard
+    deviations fewer than they can hold, as dealing by hash is uneven."""
+    return 1 if n_pieces <= CELL_PIECES else -(-n_pieces // (CELL_PIECES - 6 * isqrt(CELL_PIECES)))
+
+
+def _pack_level(open_: DataFrame, first_cell: int, n_cells: int, capacity: int) -> DataFrame:
+    """``row, length, sequence_id, offset, filled`` of every open piece. Cells are
+    numbered from ``first_cell``, so that each level deals and names anew."""
     parts = max(1, min(n_cells * ISLANDS, int(open_.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
-    cells = open_.groupBy(F.pmod(F.xxhash64("row"), F.lit(n_cells)).cast("int").alias("cell")).agg(
+    cells = open_.groupBy(F.pmod(F.xxhash64("row", F.lit(first_cell)), F.lit(n_cells)).cast("int").alias("cell")).agg(
         F.array_sort(F.collect_list(F.struct("row", F.col("length").cast("int").alias("length")))).alias("items")
     ).checkpoint()
     islands = cells.select("cell", F.explode(F.sequence(F.lit(0), F.lit(ISLANDS - 1))).alias("island"), F.col("items.length").alias("lengths"))
@@ -152,8 +161,9 @@ def _pack_level(open_: DataFrame, n_cells: int, capacity: int) -> DataFrame:
     items = items.select("cell", "bin", F.transform("members", lambda i: F.get("items", i)).alias("members"))
     filled = F.aggregate("members", F.lit(0), lambda n, m: n + m["length"])
     starts = F.aggregate("members", F.array(F.lit(0)), lambda s, m: F.concat(s, F.array(F.element_at(s, -1) + m["length"])))
-    return items.select("cell", "bin", filled.alias("filled"), F.explode(F.arrays_zip("members", F.slice(starts, 1, F.size("members")).alias("offset"))).alias("m")).select(
-        F.col("m.members.row").alias("row"), F.col("m.members.length").cast("long").alias("length"), "cell", "bin", F.col("m.offset").cast("long").alias("offset"), "filled"
+    number = F.shiftleft(F.col("cell") + F.lit(first_cell).cast("long"), 24) + F.col("bin")
+    return items.select(number.alias("sequence_id"), filled.alias("filled"), F.explode(F.arrays_zip("members", F.slice(starts, 1, F.size("members")).alias("offset"))).alias("m")).select(
+        F.col("m.members.row").alias("row"), F.col("m.members.length").cast("long").alias("length"), "sequence_id", F.col("m.offset").cast("long").alias("offset"), "filled"
     )
 
 
@@ -170,17 +180,22 @@ def pack(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, id_col:
     pieces = token_pieces(docs, tokenizer_file, capacity, id_col, text_col).withColumn("row", F.monotonically_increasing_id()).checkpoint()
     full = F.col("length") == capacity
     placed = pieces.where(full).select("row", (-F.col("row") - 1).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
-    open_, level = pieces.where(~full).select("row", "length"), 0
-    n_cells = -(-open_.count() // CELL_PIECES)
-    while n_cells:
-        packed = _pack_level(open_, n_cells, capacity).checkpoint()
-        final = F.lit(True) if n_cells == 1 else F.col("filled") >= WELL_FILLED * capacity
-        number = F.shiftleft(F.lit(level).cast("long"), 56) + F.shiftleft(F.col("cell").cast("long"), 24) + F.col("bin")
-        placed = placed.union(packed.where(final).select("row", number.alias("sequence_id"), "offset"))
-        open_, level = packed.where(~final).select("row", "length"), level + 1
-        left = open_.count()
-        # Fewer cells each time, so that the last level packs what is left as one.
-        n_cells = min(n_cells - 1, -(-left // CELL_PIECES)) if left else 0
+    well_filled = F.col("filled") >= WELL_FILLED * capacity
+    packed, before, first_cell = pieces.where(~full), inf, 0
+    left = packed.count()
+    while left:
+        n_cells = _cells_for(left)
+        earlier, packed = packed, _pack_level(packed.select("row", "length"), first_cell, n_cells, capacity).checkpoint()
+        first_cell += n_cells
+        # Each sequence has one piece at offset 0.
+        made, poor, left = packed.agg(
+            F.count_if(F.col("offset") == 0), F.count_if((F.col("offset") == 0) & ~well_filled), F.count_if(~well_filled)
+        ).first()
+        if n_cells == 1 or made > WELL_FILLED * before:
+            placed = placed.union((packed if made < before else earlier).select("row", "sequence_id", "offset"))
+            break
+        placed = placed.union(packed.where(well_filled).select("row", "sequence_id", "offset"))
+        packed, before = packed.where(~well_filled), poor
     return pieces.join(placed, "row").select(
         F.col("id").alias(id_col), "piece", "start", "length", "ids_crc32", "sequence_id", "offset"
     )

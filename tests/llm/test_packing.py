@@ -6,6 +6,7 @@ from random import Random
 from zlib import crc32
 
 import numpy as np
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from giftrank.llm import packing
@@ -34,6 +35,27 @@ def test_every_token_has_a_place(spark):
     assert packing.pack(docs.limit(0), path).count() == 0
 
 
+def test_no_cell_grows_with_texts_that_never_share_a_sequence(spark, monkeypatch):
+    sizes, evolve_cells = [], packing._evolve_cells
+
+    def watched(cells, capacity, epoch):
+        sizes.append(cells.agg(F.max(F.size("lengths"))).first()[0])
+        return evolve_cells(cells, capacity, epoch)
+
+    monkeypatch.setattr(packing, "_evolve_cells", watched)
+    monkeypatch.setattr(packing, "CELL_PIECES", 256)
+    texts = ["word " * 150] * 600 + ["word " * (i % 9 + 1) for i in range(600)]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    rows = packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), capacity=256).collect()
+    assert max(sizes) <= 256
+    assert sorted(r.doc_id for r in rows) == [*range(1200)]
+    filled = {}
+    for r in sorted(rows, key=lambda r: r.offset):
+        assert r.offset == filled.get(r.sequence_id, 0)
+        filled[r.sequence_id] = r.offset + r.length
+    assert max(filled.values()) <= 256 and len(filled) == 600
+
+
 def test_crossover_keeps_each_piece_once():
     draw = Random(6)
     lengths = [draw.randrange(200, 600) for _ in range(60)]
