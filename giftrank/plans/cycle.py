@@ -59,7 +59,7 @@ def daily_run_from_files(spark: SparkSession, base: str, events: str, catalog: s
     """The day's offers from files as they arrive.
 
     ``events`` is a folder of raw event files, one folder ``landed_on=<date>``
-    for each day of arrival; days that the stored event log lacks are landed
+    for each day of arrival; files that the stored event log lacks are landed
     first. ``catalog`` and ``gifts`` are CSV exports of the hand-kept sheets.
     The daily cycle then reads events from the stored log alone, and all other
     tables from the folder ``base``.
@@ -67,7 +67,7 @@ def daily_run_from_files(spark: SparkSession, base: str, events: str, catalog: s
     as_of = as_of_value(spark, as_of)
     st = Store(spark, store)
     stored = f"{st.root}/event_log"
-    log.land_days(spark, events, stored, f"{st.root}/event_quarantine")
+    log.land_files(spark, events, stored, f"{st.root}/event_quarantine")
     tables = Tables(base, {
         "game_events": log.read_event_log(spark, stored),
         "catalog": read_sheet_csv(spark, catalog, CATALOG_SHEET),

@@ -12,6 +12,7 @@ nothing, and earlier partitions are never rewritten.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -72,8 +73,8 @@ def validate_events(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 BATCH_SCHEMA = "batch string, landing string, landed_at timestamp"
 
 
-def landed_batches(spark: SparkSession, log_path: str) -> dict[str, str]:
-    """batch -> landing folder value of its recorded attempt (one row per batch)."""
+def _first_landings(spark: SparkSession, log_path: str) -> dict[str, tuple[str, dt.datetime]]:
+    """batch -> landing folder value and UTC time of its recorded attempt."""
     try:
         rows = spark.read.schema(BATCH_SCHEMA).parquet(f"{log_path}/{BATCHES}").collect()
     except AnalysisException:
@@ -82,36 +83,54 @@ def landed_batches(spark: SparkSession, log_path: str) -> dict[str, str]:
     for r in rows:
         if r.batch not in first or r.landed_at < first[r.batch][1]:
             first[r.batch] = (r.landing, r.landed_at)
-    return {b: landing for b, (landing, _) in first.items()}
+    return first
+
+
+def landed_batches(spark: SparkSession, log_path: str) -> dict[str, str]:
+    """batch -> landing folder value of its recorded attempt (one row per batch)."""
+    return {b: landing for b, (landing, _) in _first_landings(spark, log_path).items()}
 
 
 def land_events(spark: SparkSession, raw: DataFrame, log_path: str, quarantine_path: str, batch: str) -> bool:
     """Append one batch of raw rows to the log; False if it was landed before."""
     if batch in landed_batches(spark, log_path):
         return False
-    _land(spark, raw, log_path, quarantine_path, [batch])
+    _land(spark, raw, log_path, quarantine_path, [batch], batch)
     return True
 
 
-def land_days(spark: SparkSession, folder: str, log_path: str, quarantine_path: str) -> list[str]:
-    """Land the days of a raw folder, laid out as ``landed_on=<date>``, that the
-    log lacks; each day is a batch. Returns them, oldest first.
+def land_files(spark: SparkSession, folder: str, log_path: str, quarantine_path: str) -> list[str]:
+    """Land the files of a raw folder, laid out as ``landed_on=<date>``, that the
+    log lacks; each file is a batch, so a day can be landed while its files still
+    arrive. Returns their paths within the folder, oldest day first.
 
-    A backlog of days is written in one go, so that it leaves no more files
-    than a single batch would.
+    A backlog of files is written in one go, so that it leaves no more files
+    than a single batch would. Files must not change once they are in the
+    folder. Where the log has a whole day as one batch, the day's files from
+    before that landing count as landed.
     """
     raw = spark.read.schema(f"{SCHEMAS['game_events']}, landed_on string").parquet(folder)
-    landed = landed_batches(spark, log_path)
-    days = sorted(r.landed_on for r in raw.select("landed_on").distinct().collect() if r.landed_on not in landed)
-    if days:
-        _land(spark, raw.where(F.col("landed_on").isin(days)), log_path, quarantine_path, days)
-    return days
-
-
-def _land(spark: SparkSession, raw: DataFrame, log_path: str, quarantine_path: str, batches: list[str]) -> None:
+    raw = raw.select("*", F.regexp_extract("_metadata.file_path", "^.*/(landed_on=.*)$", 1).alias("file"),
+                     F.unix_micros("_metadata.file_modification_time").alias("modified"))
+    landed = _first_landings(spark, log_path)
+    files = []
+    for r in raw.select("landed_on", "file", "modified").distinct().collect():
+        day = landed.get(r.landed_on)
+        if r.file not in landed and (day is None or r.modified > day[1].replace(tzinfo=dt.timezone.utc).timestamp() * 1e6):
+            files.append(r.file)
+    files.sort()
+    if files:
+        digest = hashlib.sha256("\n".join(files).encode()).hexdigest()[:16]
+        days = sorted({f.split("/")[0].removeprefix("landed_on=") for f in files})
+        new = raw.where(F.col("landed_on").isin(days) & F.col("file").isin(files))  # the days alone let Spark skip folders
+        _land(spark, new, log_path, quarantine_path, files, f"{days[-1]}-{digest}")
+    return files
+
+
+def _land(spark: SparkSession, raw: DataFrame, log_path: str, quarantine_path: str, batches: list[str], name: str) -> None:
     valid, rejected = validate_events(raw)
-    VersionedTable(spark, quarantine_path).write(rejected, batches[-1])
-    landing = f"{batches[-1]}-{uuid.uuid4().hex[:8]}"
+    VersionedTable(spark, quarantine_path).write(rejected, name)
+    landing = f"{name}-{uuid.uuid4().hex[:8]}"
     (
         # Brings each partition's rows together; large ones are split again by size.
         valid.hint("rebalance", "event_date", "event_name")

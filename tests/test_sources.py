@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from giftrank.sources import event_log as log
 from giftrank.sources import exchange as ex
-from giftrank.sources.tables import table_path
+from giftrank.sources.tables import SCHEMAS, table_path
 from giftrank.sources.versioned import VersionedTable
 
 
@@ -57,6 +57,25 @@ def test_event_log_landing_is_idempotent_and_pruned(spark, store):
     assert one.exceptAll(want).isEmpty() and want.exceptAll(one).isEmpty()
 
 
+def test_files_that_arrive_after_a_landing_are_landed_next(spark, store):
+    def arrive(account, day):
+        row = (account, dt.datetime(2024, 1, 2, 10), dt.date(2024, 1, 2), "login", None, None, None, dt.datetime(2024, 1, 2, 10))
+        spark.createDataFrame([row], SCHEMAS["game_events"]).write.mode("append").parquet(f"{store}/raw/landed_on={day}")
+
+    def land(path):
+        files = log.land_files(spark, f"{store}/raw", path, f"{path}-quarantine")
+        return len(files), sorted(r.account_id for r in log.read_event_log(spark, path).collect())
+
+    arrive(1, "2024-01-02")
+    log.land_events(spark, log.read_raw_events(spark, f"{store}/raw"), f"{store}/by_day", f"{store}/quarantine", "2024-01-02")
+    assert land(f"{store}/log") == (1, [1])
+    assert land(f"{store}/by_day") == (0, [1])
+    arrive(2, "2024-01-02")
+    arrive(3, "2024-01-03")
+    assert land(f"{store}/log") == land(f"{store}/by_day") == (2, [1, 2, 3])
+    assert land(f"{store}/log") == (0, [1, 2, 3])
+
+
 def test_text_events_quarantine_bad_values(spark, store):
     path = f"{store}/raw.csv"
     with open(path, "w", encoding="utf-8") as fh:
