@@ -1,7 +1,9 @@
 """License notices found by an exact set-similarity join with templates.
 
-Every line of a text is a block, taken as a set of words. A template fits a
-block if the block holds at least a given share of the template's words. To
+Every line of a text is a block, taken as a set of words, and so is every run of
+words somewhat longer than the longest template, as notices wrap over line
+breaks. A template fits a block if the block holds at least a given share of the
+template's words. To
 find all such pairs without comparing every block with every template, words
 are ordered from the rarest in the corpus to the most frequent: a fitting block
 must share one of the template's first few words in that order (prefix filter),
@@ -46,6 +48,28 @@ def words_of(text: bytes) -> list[bytes]:
     return text.translate(WORD_BYTES).split()
 
 
+def run_length(templates: tuple[tuple[str, str], ...], containment: float) -> int:
+    """Words of the longest template, with as much room for others as it may lack."""
+    return ceil(max((len(words_of(text.encode())) for _, text in templates), default=0) / containment - 1e-9)
+
+
+def runs_of(words: list[bytes], order: dict[bytes, int], rare: frozenset[bytes], length: int) -> set[tuple[int, ...]]:
+    """The sorted template words of every run of ``length`` words that holds a rare one.
+
+    Runs that start between two template words hold no more than the one that
+    starts at the second, and are left out.
+    """
+    known = [(at, order[w], w in rare) for at, w in enumerate(words) if w in order]
+    found, end, last_rare = set(), 0, -1
+    for start, (at, _, _) in enumerate(known):
+        while end < len(known) and known[end][0] < at + length:
+            last_rare = end if known[end][2] else last_rare
+            end += 1
+        if last_rare >= start:
+            found.add(tuple(sorted({rank for _, rank, _ in known[start:end]})))
+    return found
+
+
 def word_counts(docs: DataFrame, vocabulary: set[bytes], text_col: str = "text") -> dict[bytes, int]:
     """In how many blocks of the corpus each word of the templates stands."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,9 +106,15 @@ def scan(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES, ph
     ship_package(spark)
     sets = [(label, frozenset(words_of(text.encode()))) for label, text in templates]
     sets = [(label, words) for label, words in sets if words]
-    counts = word_counts(docs, frozenset().union(*(w for _, w in sets)), text_col)
-    order = {w: i for i, w in enumerate(sorted(frozenset().union(*(w for _, w in sets)), key=lambda w: (counts.get(w, 0), w)))}
-    listed = [(n, label, sorted(order[w] for w in words), ceil(containment * len(words) - 1e-9)) for n, (label, words) in enumerate(sets)]
+    vocabulary = frozenset().union(*(w for _, w in sets))
+    counts = word_counts(docs, vocabulary, text_col)
+    order = {w: i for i, w in enumerate(sorted(vocabulary, key=lambda w: (counts.get(w, 0), w)))}
+    listed = [
+        (n, label, sorted(order[w] for w in words), ceil(containment * len(words) - 1e-9))
+        for n, (label, words) in enumerate(sets)
+    ]
+    length = run_length(templates, containment)
+    fewest = min((least for *_, least in listed), default=0)
     # The rarest words of a template, one of which every fitting block holds.
     entries = [
         (word, n, label, ranks, least, at)
@@ -113,9 +143,12 @@ def scan(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES, ph
                 joined = b" " + b" ".join(words) + b" "
                 starts = [places(joined, p) for p in runs]
                 every = [s for found in starts for s in found]
-                blocks = [sorted(order[w] for w in order.keys() & set(line)) for line in lines if not rare.isdisjoint(line)]
+                blocks = set()
+                if not rare.isdisjoint(words):
+                    blocks = {tuple(sorted(order[w] for w in order.keys() & set(line))) for line in lines if not rare.isdisjoint(line)}
+                    blocks |= runs_of(words, order, rare, length)
                 labels = sorted({n for n, found in zip(names, starts) if found})
-                rows.append((len(words), len(every), min(every, default=None), max(every, default=None), labels, blocks))
+                rows.append((len(words), len(every), min(every, default=None), max(every, default=None), labels, [b for b in blocks if len(b) >= fewest]))
             kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.string()), pa.list_(pa.list_(pa.int32())))
             columns = [pa.array(c, k) for c, k in zip(zip(*rows), kinds)]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["id", "n_words", "n_base", "first_word", "last_word", "base", "blocks"])

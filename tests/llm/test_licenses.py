@@ -1,4 +1,4 @@
-"""License notices against a comparison of every line with every template."""
+"""License notices against a comparison of every line and run of words with every template."""
 
 import re
 import string
@@ -18,9 +18,12 @@ def plain(text):
     places = [(i, label) for phrase, label in licenses.PHRASES.items() for i in range(len(words)) if words[i : i + len(phrase.split())] == phrase.split()]
     starts, base = [i for i, _ in places], {label for _, label in places}
     best, found = 0.0, set()
+    longest = max(len(WORD.findall(template)) for _, template in licenses.TEMPLATES)
+    length = -int(-longest / licenses.CONTAINMENT // 1)
+    blocks = [set(WORD.findall(line)) for line in text.split("\n")] + [set(words[i : i + length]) for i in range(len(words))]
     for label, template in licenses.TEMPLATES:
         wanted = set(WORD.findall(template))
-        share = max(len(wanted & set(WORD.findall(line))) / len(wanted) for line in text.split("\n"))
+        share = max(len(wanted & block) / len(wanted) for block in blocks)
         if share >= licenses.CONTAINMENT - 1e-9:
             best, found = max(best, share), found | {label}
     labels = [",".join(sorted(x)) for x in (base, base | found)]
@@ -32,3 +35,16 @@ def test_equals_a_full_comparison(spark):
     found = {r.doc_id: tuple(r)[1:] for r in licenses.scan(docs).collect()}
     assert found == {i: plain(t) for i, t in enumerate(TEXTS)}
     assert licenses.scan(docs.limit(0)).count() == 0
+
+
+def test_wrapped_notices(spark):
+    expected = {
+        "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that": "bsd",
+        " * Licensed under the Apache\n * License, Version 2.0 (the": "apache-2.0",
+        "Permission is hereby granted, free of\ncharge, to any person obtaining\na copy of this software and": "mit",
+        "Released under the\nMIT License.": "mit",
+        "Redistribution and use in source\n" + "other words " * 20 + "\nand binary forms, with or without modification, are permitted": "",
+    }
+    docs = spark.createDataFrame([*enumerate(expected)], "doc_id long, text string")
+    found = {r.doc_id: r.labels for r in licenses.scan(docs).collect()}
+    assert [found[i] for i in range(len(expected))] == [*expected.values()]
