@@ -3,7 +3,7 @@
 Every line of a text is a block, taken as a set of words, and so is every run of
 words somewhat longer than the longest template, as notices wrap over line
 breaks. A template fits a block if the block holds at least a given share of the
-template's words. To
+template's words, and all of those that tell its license from others. To
 find all such pairs without comparing every block with every template, words
 are ordered from the rarest in the corpus to the most frequent: a fitting block
 must share one of the template's first few words in that order (prefix filter),
@@ -29,13 +29,18 @@ from giftrank.session import checkpoint_dir, ship_package
 #: Phrases and the label each stands for.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-#: Wordings of common notices, by label.
+#: Wordings of common notices, by label. Words between asterisks tell the license from others and may not be absent.
 TEMPLATES = (
-    ("mit", "released under the mit license"),
+    ("mit", "released under the *mit* license"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
-    ("apache-2.0", "licensed under the apache license version 2.0"),
-    ("gpl", "this work is licensed under the gnu general public license"),
-    ("cc-by", "this work is licensed under a creative commons attribution license"),
+    ("apache-2.0", "released under the *apache* license"),
+    ("apache-2.0", "licensed under the *apache* license version *2*.0"),
+    ("gpl", "released under the *gpl* license"),
+    ("gpl", "this work is licensed under the *gnu public* license"),
+    ("gpl", "this work is licensed under the gnu *general public* license"),
+    ("cc-by", "released under the creative commons *attribution* license"),
+    ("cc-by", "this work is licensed under a creative commons *attribution* license"),
+    ("bsd", "released under the *bsd* license"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
 )
 CONTAINMENT = 0.8
@@ -48,6 +53,11 @@ def words_of(text: bytes) -> list[bytes]:
     return text.translate(WORD_BYTES).split()
 
 
+def telling_words(template: str) -> set[bytes]:
+    """The words between asterisks."""
+    return set(words_of(" ".join(template.split("*")[1::2]).encode()))
+
+
 def run_length(templates: tuple[tuple[str, str], ...], containment: float) -> int:
     """Words of the longest template, with as much room for others as it may lack."""
     return ceil(max((len(words_of(text.encode())) for _, text in templates), default=0) / containment - 1e-9)
@@ -104,23 +114,23 @@ def scan(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES, ph
     spark = docs.sparkSession
     checkpoint_dir(spark)
     ship_package(spark)
-    sets = [(label, frozenset(words_of(text.encode()))) for label, text in templates]
-    sets = [(label, words) for label, words in sets if words]
-    vocabulary = frozenset().union(*(w for _, w in sets))
+    sets = [(label, frozenset(words_of(text.encode())), telling_words(text)) for label, text in templates]
+    sets = [(label, words, telling) for label, words, telling in sets if words]
+    vocabulary = frozenset().union(*(w for _, w, _ in sets))
     counts = word_counts(docs, vocabulary, text_col)
     order = {w: i for i, w in enumerate(sorted(vocabulary, key=lambda w: (counts.get(w, 0), w)))}
     listed = [
-        (n, label, sorted(order[w] for w in words), ceil(containment * len(words) - 1e-9))
-        for n, (label, words) in enumerate(sets)
+        (n, label, sorted(order[w] for w in words), [order[w] for w in telling], ceil(containment * len(words) - 1e-9))
+        for n, (label, words, telling) in enumerate(sets)
     ]
     length = run_length(templates, containment)
     fewest = min((least for *_, least in listed), default=0)
     # The rarest words of a template, one of which every fitting block holds.
     entries = [
-        (word, n, label, ranks, least, at)
-        for n, label, ranks, least in listed for at, word in enumerate(ranks[: len(ranks) - least + 1])
+        (word, n, label, ranks, telling, least, at)
+        for n, label, ranks, telling, least in listed for at, word in enumerate(ranks[: len(ranks) - least + 1])
     ]
-    index = F.broadcast(spark.createDataFrame(entries, "word int, template int, label string, ranks array<int>, least int, at int"))
+    index = F.broadcast(spark.createDataFrame(entries, "word int, template int, label string, ranks array<int>, telling array<int>, least int, at int"))
     rare = frozenset(w for w, i in order.items() if i in {e[0] for e in entries})
     runs = [b" " + b" ".join(words_of(p.encode())) + b" " for p in phrases]
     names = [*phrases.values()]
@@ -166,7 +176,7 @@ def scan(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES, ph
     fits = (
         blocks.join(index, "word")
         .where((F.size("block") >= F.col("least")) & (F.least(block_left, template_left) + F.least("place", "at") >= F.col("least")))
-        .where(shared >= F.col("least"))
+        .where((shared >= F.col("least")) & (F.size(F.array_except("telling", "block")) == 0))
         .groupBy("id").agg(F.collect_set("label").alias("found"), F.max(shared / F.size("ranks")).alias("share"))
     )
     joined = marked.drop("blocks").join(fits, "id", "left")

@@ -23,7 +23,8 @@ def plain(text):
     blocks = [set(WORD.findall(line)) for line in text.split("\n")] + [set(words[i : i + length]) for i in range(len(words))]
     for label, template in licenses.TEMPLATES:
         wanted = set(WORD.findall(template))
-        share = max(len(wanted & block) / len(wanted) for block in blocks)
+        telling = set(WORD.findall(" ".join(re.findall(r"\*(.*?)\*", template))))
+        share = max((len(wanted & block) / len(wanted) for block in blocks if telling <= block), default=0.0)
         if share >= licenses.CONTAINMENT - 1e-9:
             best, found = max(best, share), found | {label}
     labels = [",".join(sorted(x)) for x in (base, base | found)]
@@ -37,12 +38,17 @@ def test_equals_a_full_comparison(spark):
     assert licenses.scan(docs.limit(0)).count() == 0
 
 
-def test_wrapped_notices(spark):
+def test_wrapped_notices_and_telling_words(spark):
     expected = {
         "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that": "bsd",
         " * Licensed under the Apache\n * License, Version 2.0 (the": "apache-2.0",
         "Permission is hereby granted, free of\ncharge, to any person obtaining\na copy of this software and": "mit",
+        "This work is licensed\nunder the GNU\nPublic License.": "gpl",
+        "Released under the Apache License.": "apache-2.0",
+        "Released under the BSD License.": "bsd",
         "Released under the\nMIT License.": "mit",
+        "This work is licensed under the Mozilla Public License.": "",
+        "This work is licensed under the GNU Free Documentation License.": "",
         "Redistribution and use in source\n" + "other words " * 20 + "\nand binary forms, with or without modification, are permitted": "",
     }
     docs = spark.createDataFrame([*enumerate(expected)], "doc_id long, text string")
