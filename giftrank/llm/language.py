@@ -24,7 +24,6 @@ from giftrank.session import ship_package
 UNDETERMINED = "und"
 BUCKETS = 1 << 12  # trigrams are hashed to so many counters
 STEPS = 12  # of expectation-maximisation
-MOST_LANGUAGES = 3  # that a text may be found to mix
 PENALTY = 4.0  # log-likelihood, per language and per log of the text's length, that another language must gain
 FACTORS = (np.uint32(2654435761), np.uint32(2246822519), np.uint32(3266489917))
 
@@ -74,7 +73,8 @@ class LanguageModel:
     def mixtures(self, counts: np.ndarray) -> np.ndarray:
         """Shares of the chosen languages in each text, zero for all others.
 
-        The candidate sets are the one, two, three most present languages.
+        The candidate sets are the most present language, the two most present
+        ones, and so on up to all that have a notable share.
         """
         count = len(self.names)
         rows = np.arange(len(counts))
@@ -85,7 +85,7 @@ class LanguageModel:
         price = PENALTY * np.log(np.maximum(counts.sum(1), 2))
         full, _ = self.shares(counts, np.ones((len(counts), count), np.float32))
         order = (-full).argsort(1)
-        for size in range(2, min(MOST_LANGUAGES, count) + 1):
+        for size in range(2, count + 1):
             # A language with next to no share can't pay its price.
             open_ = rows[full[rows, order[:, size - 1]] > 0.02]
             if not len(open_):

@@ -27,6 +27,15 @@ def test_held_out_and_mixed_texts(spark):
     assert sorted(r.doc_id for r in language.keep_identified(docs, model, 0.4).collect()) == [*texts, 90]
 
 
+def test_all_languages_of_a_text_are_found(spark, monkeypatch):
+    monkeypatch.setitem(SYLLABLES, "xd", ["wyn", "gło", "dzi", "rzy", "ską"])
+    train = [(invented(lang, 200, i), lang) for lang in SYLLABLES for i in range(10)]
+    model = language.fit(spark.createDataFrame(train, "text string, lang string"))
+    docs = spark.createDataFrame([(1, "\n".join(invented(lang, 150, 8) for lang in SYLLABLES))], "doc_id long, text string")
+    found = language.identify(docs, model).first()
+    assert found.languages == ["xa", "xb", "xc", "xd"] and found.score < 0.4
+
+
 def test_nothing_learned(spark):
     docs = spark.createDataFrame([(1, "abc"), (2, None)], "doc_id long, text string")
     model = language.fit(docs.selectExpr("text", "cast(null as string) as lang"))
