@@ -153,10 +153,11 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
     return source.mapInArrow(run, f"id {id_type}, lang_pred string, score double, languages array<string>").withColumnRenamed("id", id_col)
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, least_share: float, text_col: str = "text") -> DataFrame:
-    """The documents whose main language has at least ``least_share``, with all their columns.
+def keep_identified(docs: DataFrame, model: LanguageModel, least_share: float = 0.0, text_col: str = "text") -> DataFrame:
+    """The documents with a recognised language, with all their columns.
 
-    Without a learned language nothing speaks against a text that has letters.
+    ``least_share`` also asks for a main language with at least that share, which
+    drops texts that are evenly mixed of several languages. Without a learned language nothing speaks against a text that has letters.
     """
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
