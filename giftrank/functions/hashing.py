@@ -7,7 +7,9 @@ whatever the partitioning. ``rand()`` would not.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import hashlib
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -20,3 +22,14 @@ def seeded_hash(seed: int, *keys: Column) -> Column:
 def seeded_uniform(seed: int, *keys: Column) -> Column:
     """A uniform double in [0, 1) from :func:`seeded_hash`."""
     return seeded_hash(seed, *keys) / F.lit(float(2 ** 32))
+
+
+def text_digest(*parts: object) -> str:
+    """A short name for values whose ``repr`` tells them apart."""
+    return hashlib.sha1(repr(parts).encode()).hexdigest()[:16]
+
+
+def table_digest(*tables: DataFrame) -> str:
+    """A short name for the rows of tables, whatever their order."""
+    sums = [t.agg(F.count("*"), F.sum(F.xxhash64(*t.columns).cast("decimal(38,0)"))).first() for t in tables]
+    return text_digest(*(tuple(row) for row in sums))

@@ -1,6 +1,7 @@
 """Jobs repeated on one store, offers from a model trained in the run, and CSV sheets."""
 
 import datetime as dt
+import tempfile
 
 from compare import spark_rows
 from conftest import data_dir
@@ -59,3 +60,24 @@ def test_sheet_values_stay_as_written(spark, store):
         fh.write('item,category\n0007," a "\n"",\n,"say ""x"", then\ny"\n#k, b\n"one\r\ntwo",\\n\n')
     rows = [tuple(r) for r in read_sheet_csv(spark, path, CATALOG_SHEET).orderBy("line_no").collect()]
     assert rows == [(1, "0007", " a "), (2, "", None), (3, None, 'say "x", then\ny'), (4, "#k", " b"), (5, "one\r\ntwo", "\\n")]
+
+
+def test_a_version_holds_the_model_its_record_describes(spark):
+    base, grid = data_dir("sf0.001"), ev.full_grid(factors=(4,), regs=(1.0,), rates=(0.1,), iterations=(2,))
+    given = {r.account_id: r.factors for r in read_table(spark, base, "account_factors").collect()}
+    for publish_first in (True, False):
+        store = tempfile.mkdtemp(prefix="giftrank-test-store-")
+        for publish in (publish_first, not publish_first):
+            if publish:
+                rows = training.publish_model_version(spark, base, as_of=AS_OF, store=store).where("kind = 'account'").collect()
+                assert {int(r.key): r.factors for r in rows} == given
+            else:
+                run = training.train_offer_model(spark, base, AS_OF, grid=grid, store=store).first()
+                items = ModelStore(spark, f"{store}/models").load(run.model_version)[1]
+                assert len(items.first().factors) == run.factors == 4
+
+
+def test_each_seed_is_measured_on_its_own_split(spark, store):
+    found = [training.precision_at_k(spark, data_dir("sf0.001"), AS_OF, seed=seed, store=store).first() for seed in (0, 1)]
+    fresh = training.precision_at_k(spark, data_dir("sf0.001"), AS_OF, seed=1).first()
+    assert found[1] == fresh and found[0] != found[1]
