@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from giftrank.llm import bpe, language, licenses, packing, quality, sharding, simhash, topk, urls
+from giftrank.llm import bpe, clustering, filter_audit, language, licenses, packing, quality, sharding, simhash, topk, urls, warc
+from giftrank.session import checkpoint_dir
 
 #: Host, path and verdict of the standing URL rules.
 URL_RULES = (
@@ -90,3 +92,23 @@ def equal_shards(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", (F.octet_length(text) + sharding.ROW_BYTES).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
         F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages put in WARC archives beside the checkpoints and read back from there."""
+    archive = f"{checkpoint_dir(spark).rstrip('/')}/pages-{uuid4().hex}"
+    read = warc.read_pages(warc.write_archives(_table(spark, folder, "pages"), archive), archive, payload=False)
+    return read.select(F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from every source, in each of their orders."""
+    return filter_audit.audit(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """All vectors in 40 clusters, from starting points drawn by a hash of their ids."""
+    first = F.sha2(F.concat(F.lit("2:"), F.col("vec_id").cast("string")).cast("binary"), 256)
+    found = clustering.k_means(_table(spark, folder, "embeddings"), first, k=40, rounds=5, scale=256, width=64)
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ",").cast("binary"), 256)
+    return found.withColumn("centroid_sha256", digest).drop("centroid")
