@@ -1,37 +1,85 @@
 """Documents as a sparse document-term matrix, in shards of compressed rows.
 
-A shard first numbers its own words. Only each shard's distinct words, a small
-part of the text, are shuffled to number them once for all shards and to hand
-the numbers back.
+A shard first numbers its own words. Only each shard's distinct words are
+shuffled, to where each word gets one number for all shards, and the numbers
+go back to the shards.
 """
 
 from __future__ import annotations
 
+from array import array
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import count
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from giftrank.llm.batches import as_bytes, text_runs
-from giftrank.operators.indexing import range_index
 from giftrank.session import checkpoint_dir, ship_package
 
-SHARD_BYTES = 8 << 20  # of text in a shard; a longer text has its own
+SHARD_BYTES = 12 << 20  # of text, about, after which a shard is closed
 
 
-def _list(values: pa.Array | np.ndarray | list, kind: pa.DataType | None = None) -> pa.ListArray:
-    values = values if isinstance(values, pa.Array) else pa.array(values, kind)
+def _list(values: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
 
+def _with_arrays(made: str, kept: list[StructField]) -> StructType:
+    schema = StructType.fromDDL(made)
+    for field in kept:
+        schema = schema.add(StructField(field.name, ArrayType(field.dataType)))
+    return schema
+
+
+def _shards(docs: DataFrame, text_col: str, shard_bytes: int) -> DataFrame:
+    """Shards whose ``codes`` point into their own ``words``."""
+    kept = [f for f in docs.schema if f.name != text_col]
+
+    def close(number: int, columns: list[list[pa.Array]], starts: array, codes: array, counts: array, words: list[bytes]) -> pa.RecordBatch:
+        # Words in order, and numbered so, take less room on their way to the other shards.
+        unordered = pa.array(words, pa.binary())
+        order, place = pc.sort_indices(unordered), np.empty(len(words), np.int32)
+        place[order.to_numpy()] = np.arange(len(words))
+        own = [np.frombuffer(starts, np.int32), place[np.frombuffer(codes, np.int32)], np.frombuffer(counts, np.int32)]
+        return pa.RecordBatch.from_arrays(
+            [pa.array([number]), *map(_list, [*map(pa.array, own), unordered.take(order), *map(pa.concat_arrays, columns)])],
+            ["shard", "starts", "codes", "counts", "words", *(f.name for f in kept)],
+        )
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers, size = count(TaskContext.get().partitionId() << 33), shard_bytes
+        held: list = []
+        for run in text_runs(batches, column=0):
+            if size >= shard_bytes:
+                if held:
+                    yield close(next(numbers), *held, list(known))
+                known: defaultdict[bytes, int] = defaultdict(count().__next__)
+                held, size = [[[] for _ in kept], array("i", [0]), array("i"), array("i")], 0
+            columns, starts, codes, counts = held
+            for text in as_bytes(run.column(0)):
+                found = Counter(text.split())
+                codes.extend(map(known.__getitem__, found))
+                counts.extend(found.values())
+                starts.append(len(codes))
+                size += len(text)
+            for column, values in zip(columns, run.columns[1:]):
+                column.append(values)
+        if held:
+            yield close(next(numbers), *held, list(known))
+
+    made = _with_arrays("shard bigint, starts array<int>, codes array<int>, counts array<int>, words array<binary>", kept)
+    return docs.select(text_col, *(f.name for f in kept)).mapInArrow(build, made)
+
+
 def document_terms(docs: DataFrame, text_col: str = "text", shard_bytes: int = SHARD_BYTES) -> tuple[DataFrame, DataFrame]:
-    """The matrix and its dictionary (``word`` in UTF-8, ``term``).
+    """The matrix and its dictionary: ``word`` in UTF-8 and its number ``term``.
 
     A row of the matrix is a shard: document ``i`` has the terms
     ``terms[starts[i]:starts[i + 1]]`` as often as ``counts`` says. The other
@@ -39,37 +87,40 @@ def document_terms(docs: DataFrame, text_col: str = "text", shard_bytes: int = S
     stands between blanks, tabs and line breaks; a null or empty text has none.
     """
     spark = docs.sparkSession
-    checkpoint_dir(spark)
     ship_package(spark)
+    written = f"{checkpoint_dir(spark).rstrip('/')}/terms-{uuid4().hex}"
+    _shards(docs, text_col, shard_bytes).write.option("compression", "zstd").parquet(written)
+    local = spark.read.parquet(written)
     kept = [f for f in docs.schema if f.name != text_col]
 
-    def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = count(TaskContext.get().partitionId() << 33)
-        for run in text_runs(batches, column=0, limit=shard_bytes):
-            codes: defaultdict[bytes, int] = defaultdict(count().__next__)
-            starts, terms, counts = [0], [], []
-            for text in as_bytes(run.column(0)):
-                found = Counter(text.split())
-                terms.extend(map(codes.__getitem__, found))
-                counts.extend(found.values())
-                starts.append(len(terms))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([next(numbers)]), *(_list(c, pa.int32()) for c in (starts, terms, counts)), _list(list(codes), pa.binary()), *map(_list, run.columns[1:])],
-                ["shard", "starts", "codes", "counts", "words", *(f.name for f in kept)],
-            )
-
-    made = StructType.fromDDL("shard bigint, starts array<int>, codes array<int>, counts array<int>, words array<binary>")
-    for field in kept:
-        made = made.add(StructField(field.name, ArrayType(field.dataType)))
-    local = docs.select(text_col, *(f.name for f in kept)).mapInArrow(shards, made).checkpoint()
-    words = local.select("shard", F.posexplode("words").alias("code", "word"))
-    dictionary = range_index(words.select("word").distinct(), ["word"], name="term")
-    numbered = words.join(dictionary, "word").groupBy("shard").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("code", "term"))), lambda x: x["term"]).alias("numbers")
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, term = None, (TaskContext.get().partitionId() << 33) - 1
+        for batch in batches:
+            if batch.num_rows:
+                word = batch["word"]
+                new = np.ones(len(word), bool)
+                new[0] = word[0].as_py() != last
+                new[1:] = pc.not_equal(word[1:], word[:-1]).to_numpy(zero_copy_only=False)
+                terms = term + np.cumsum(new)
+                last, term = word[-1].as_py(), int(terms[-1])
+                firsts = pc.if_else(pa.array(new), word, None)
+                yield pa.RecordBatch.from_arrays([batch["shard"], batch["code"], pa.array(terms), firsts], ["shard", "code", "term", "word"])
+
+    # A fixed number of partitions, for a repeated task must give the same numbers.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    words = local.select("shard", F.posexplode("words").alias("code", "word")).repartition(parts, "word").sortWithinPartitions("word")
+    numbered = words.mapInArrow(number, "shard bigint, code int, term bigint, word binary")
+
+    def encode(shard: pa.Table, numbers: pa.Table) -> pa.Table:
+        terms = np.zeros(len(numbers), np.int64)
+        terms[numbers["code"].to_numpy()] = numbers["term"].to_numpy()
+        codes = shard["codes"].combine_chunks().flatten().to_numpy()
+        return shard.set_column(shard.column_names.index("codes"), "terms", _list(pa.array(terms[codes])))
+
+    matrix = local.drop("words").groupBy("shard").cogroup(numbered.drop("word").groupBy("shard")).applyInArrow(
+        encode, _with_arrays("shard bigint, starts array<int>, terms array<bigint>, counts array<int>", kept)
     )
-    terms = F.transform("codes", lambda code: F.get(F.coalesce("numbers", F.array().cast("array<bigint>")), code))
-    matrix = local.join(numbered, "shard", "left").select("shard", "starts", terms.alias("terms"), "counts", *(f.name for f in kept))
-    return matrix, dictionary
+    return matrix, numbered.where("word is not null").select("word", "term")
 
 
 def row_sums(matrix: DataFrame) -> DataFrame:
@@ -80,13 +131,12 @@ def row_sums(matrix: DataFrame) -> DataFrame:
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for n in range(batch.num_rows):
-                starts, terms, counts, *rest = (c[n].values for c in batch.columns)
-                ends, total = starts.to_numpy(), np.concatenate([[0], np.cumsum(counts.to_numpy(), dtype=np.int64)])
-                used = np.concatenate([[0], np.cumsum(terms.is_valid().to_numpy(zero_copy_only=False), dtype=np.int64)])
-                yield pa.RecordBatch.from_arrays([pa.array(np.diff(total[ends])), pa.array(np.diff(used[ends])), *rest],
+                starts, counts, *rest = (c[n].values for c in batch.columns)
+                starts, total = starts.to_numpy(), np.concatenate([[0], np.cumsum(counts.to_numpy(), dtype=np.int64)])
+                yield pa.RecordBatch.from_arrays([pa.array(np.diff(total[starts])), pa.array(np.diff(starts).astype(np.int64)), *rest],
                                                  ["n_words", "n_distinct", *(f.name for f in kept)])
 
     made = StructType.fromDDL("n_words bigint, n_distinct bigint")
     for field in kept:
         made = made.add(StructField(field.name, field.dataType.elementType))
-    return matrix.select("starts", "terms", "counts", *(f.name for f in kept)).mapInArrow(sums, made)
+    return matrix.select("starts", "counts", *(f.name for f in kept)).mapInArrow(sums, made)

@@ -51,7 +51,7 @@ def test_shards_share_one_dictionary(spark):
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(2, "doc_id")
     shards, dictionary = matrix.document_terms(docs, shard_bytes=4)
     words = {r.term: bytes(r.word).decode() for r in dictionary.collect()}
-    assert words == {0: "a", 1: "b", 2: "c", 3: "d"}
+    assert sorted(words.values()) == ["a", "b", "c", "d"]
     found = {}
     for s in shards.collect():
         for n, doc in enumerate(s.doc_id):
