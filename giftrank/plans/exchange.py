@@ -13,13 +13,12 @@ from pyspark.sql import functions as F
 from giftrank import config
 from giftrank.operators import interactions as it
 from giftrank.plans.audience import build_audience
-from giftrank.plans.interactions import INTERACTIONS_SCHEMA
 from giftrank.plans.stores import Store
-from giftrank.functions.items import item_tokens, rolled_up
-from giftrank.session import as_of_value, checkpoint_dir, version_key
+from giftrank.session import as_of_value, date_lit, version_key
 from giftrank.sources import event_log as log
 from giftrank.sources import exchange as ex
 from giftrank.sources.dimensions import load_catalog
+from giftrank.sources.landed_totals import LandedTotals
 from giftrank.sources.tables import read_table, table_path
 
 
@@ -52,57 +51,26 @@ def load_event_log(spark: SparkSession, base: str, store: str | None = None, bat
 
 def landed_spend_totals(events: DataFrame, catalog: DataFrame, first_day: dt.date, last_day: dt.date,
                         since: dt.date = config.SINCE) -> DataFrame:
-    """Interaction totals of free spends per landing day (``ingested_at``
-    date) from ``first_day`` to ``last_day``, in one pass over the events."""
-    spends = events.where(
-        (F.col("event_name") == config.SPEND)
-        & (F.col("paid_amount") == 0)
-        & (F.col("event_date") >= F.lit(since.isoformat()).cast("date"))
-        & F.to_date("ingested_at").between(F.lit(first_day.isoformat()).cast("date"), F.lit(last_day.isoformat()).cast("date"))
-    ).select("account_id", "event_time", "reason", "item_list", F.to_date("ingested_at").alias("landed_on"))
-    tokens = spends.select(
-        "account_id", "event_time", "reason", "landed_on", F.explode(item_tokens(F.col("item_list"))).alias("token")
-    )
-    parsed = it.parse_tokens(tokens).where(F.col("quantity").isNotNull() & F.col("item").isNotNull())
-    dim = catalog.select("item", "category")
-    rolled = parsed.join(dim, "item", "inner").select(
-        "landed_on", "account_id", rolled_up(F.col("item"), F.col("category"), config.APPAREL_MARKER).alias("item"), "quantity"
-    ).where(F.col("item").isNotNull())
-    return rolled.groupBy("landed_on", "account_id", "item").agg(F.sum("quantity").cast("bigint").alias("quantity"))
-
-
-def merge_totals(stored: DataFrame | None, day_totals: DataFrame) -> DataFrame:
-    """Upsert: matching (account, item) rows add their quantities, new pairs are inserted."""
-    if stored is None:
-        return day_totals
-    return stored.unionByName(day_totals).groupBy("account_id", "item").agg(
-        F.sum("quantity").cast("bigint").alias("quantity")
+    """Interaction totals of the free spends that landed (``ingested_at``)
+    from ``first_day`` to ``last_day``, whenever they were made."""
+    landed = events.where(
+        (F.col("ingested_at") >= date_lit(first_day).cast("timestamp_ntz"))
+        & (F.col("ingested_at") < date_lit(last_day + dt.timedelta(days=1)).cast("timestamp_ntz"))
     )
+    return it.build_interactions(landed, catalog, dt.datetime.max, since)
 
 
 def merge_daily_interactions(spark: SparkSession, base: str, first_day: dt.date | None = None,
                              last_day: dt.date | None = None, since: dt.date = config.SINCE,
                              store: str | None = None) -> DataFrame:
-    """Keep the stored interaction table current by merging each landing
-    day's free spends into it, one committed version per day. A day whose
-    version is committed is skipped, so a rerun changes nothing. Without
-    dates, every landing day of the log is merged in order."""
-    events = read_table(spark, base, "game_events")
+    """Keep the stored interaction totals current: add those of the free spends
+    that landed on each day from ``first_day`` to ``last_day``, all days of the
+    log by default, and return the totals of all days stored so far. Days that
+    are stored already add nothing, and days may be merged in any order."""
+    events, catalog = read_table(spark, base, "game_events"), load_catalog(spark, base)
     if first_day is None or last_day is None:
-        span = events.agg(F.to_date(F.min("ingested_at")).alias("a"), F.to_date(F.max("ingested_at")).alias("b")).first()
-        first_day = first_day or span.a
-        last_day = last_day or span.b
-    checkpoint_dir(spark)
-    by_day = landed_spend_totals(events, load_catalog(spark, base), first_day, last_day, since).checkpoint(eager=True)
-    table = Store(spark, store).table("interactions_merged")
-    earlier = table.latest_before(first_day.strftime("%Y%m%d"))
-    stored = table.read(earlier, INTERACTIONS_SCHEMA) if earlier else None
-    day = first_day
-    while day <= last_day:
-        key = day.strftime("%Y%m%d")
-        if not table.is_committed(key):
-            landed = by_day.where(F.col("landed_on") == F.lit(day.isoformat()).cast("date")).drop("landed_on")
-            table.write(merge_totals(stored, landed), key)
-        stored = table.read(key, INTERACTIONS_SCHEMA)
-        day += dt.timedelta(days=1)
-    return stored
+        span = events.agg(F.to_date(F.min("ingested_at")).alias("first"), F.to_date(F.max("ingested_at")).alias("last")).first()
+        first_day, last_day = first_day or span.first, last_day or span.last
+    stored = LandedTotals(Store(spark, store).table("interactions_landed"), since)
+    stored.add(first_day, last_day, lambda first, last: landed_spend_totals(events, catalog, first, last, since))
+    return stored.read()

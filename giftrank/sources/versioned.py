@@ -66,6 +66,11 @@ class VersionedTable:
             reader = reader.schema(schema)
         return reader.parquet(self.path(version, part))
 
+    def read_all(self, versions: list[str], schema: str) -> DataFrame:
+        """The rows of several committed versions together."""
+        attempts = self._committed()
+        return self.spark.read.schema(schema).parquet(*(f"{self.root}/version={v}/attempt={attempts[v]}" for v in versions))
+
     def write(self, df: DataFrame, version: str) -> bool:
         """Write and commit one table as ``version``; False if it was already committed."""
         return self.write_parts(version, {None: df})
