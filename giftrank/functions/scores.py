@@ -1,4 +1,4 @@
-"""Score arithmetic on factor arrays and on slates."""
+"""Score arithmetic on slates."""
 
 from __future__ import annotations
 
@@ -6,11 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def dot(left: Column, right: Column) -> Column:
-    """Dot product of two equal-length double arrays, summed in index order."""
-    return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x)
-
-
 def clip_score(score: Column) -> Column:
     """Negative scores count as 0."""
     return F.greatest(score, F.lit(0.0))

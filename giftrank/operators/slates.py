@@ -1,23 +1,29 @@
 """Scoring the audience and turning scores into three-item slates.
 
-Every account meets the model's items in blocks of a fixed size, each block
-keeps its best unseen items, and the best of all blocks are the account's
-candidates. The category rules, the first three, the random fillers and the
-labels are array expressions on that one row per account, without a shuffle.
-No account x item table is materialised except where a caller asks for it
-(``score_items``).
+What an account has bought is joined to it first. Then its scores of a block of
+items are one matrix product with those of other accounts, and only the best
+unseen items leave the task. The category rules, the first three, the random
+fillers and the labels are array expressions on one row per account, without a
+shuffle.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from giftrank import config
 from giftrank.functions.hashing import seeded_hash
-from giftrank.functions.scores import clip_score, dot
+from giftrank.functions.scores import clip_score
+from giftrank.session import ship_package
 
-BLOCK_ITEMS = 4096  # items scored in one row
+BLOCK_ITEMS = 1 << 16  # most items that are broadcast together
+BLOCK_SCORES = 1 << 22  # scores that a task holds at a time
 
 
 def audience_ids(audience: DataFrame) -> DataFrame:
@@ -30,16 +36,6 @@ def known_accounts(ids: DataFrame, account_factors: DataFrame) -> DataFrame:
     return ids.join(account_factors.select("account_id", "factors", "bias"), "account_id", "inner")
 
 
-def item_blocks(item_factors: DataFrame, size: int = BLOCK_ITEMS) -> DataFrame:
-    """The model's items in rows of about ``size`` items each: ``items``, an
-    array of (item, factors, bias) and, if the table has it, category."""
-    fields = [c for c in ("item", "factors", "bias", "category") if c in item_factors.columns]
-    blocks = -(-item_factors.count() // size) or 1
-    return item_factors.groupBy(F.pmod(F.xxhash64("item"), F.lit(blocks)).alias("block")).agg(
-        F.collect_list(F.struct(*fields)).alias("items")
-    ).select("items")
-
-
 def with_item_categories(item_factors: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add each item's catalog category. Items missing from the catalog
     (rolled-up apparel) are categories already."""
@@ -61,39 +57,66 @@ def seen_items(weights: DataFrame, ids: DataFrame) -> DataFrame:
     )
 
 
-def with_scores(known: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Each account once per block of items, with ``scores``: the block's items
-    and their scores, and what else the block tells of them."""
-    extra = [f.name for f in blocks.schema["items"].dataType.elementType if f.name not in ("item", "factors", "bias")]
-    score = lambda i: dot(F.col("factors"), i["factors"]) + F.col("bias") + i["bias"]
-    return known.crossJoin(blocks).withColumn(
-        "scores",
-        F.transform("items", lambda i: F.struct(i["item"].alias("item"), score(i).alias("score"), *(i[c].alias(c) for c in extra))),
-    ).drop("items")
-
-
-def with_unseen(scored: DataFrame, seen: DataFrame) -> DataFrame:
-    """Add ``unseen``: the scores of items the account has not bought."""
-    joined = scored.join(seen, "account_id", "left")
-    return joined.withColumn(
-        "unseen",
-        F.filter(
-            F.col("scores"),
-            lambda s: ~F.array_contains(F.coalesce(F.col("seen"), F.array().cast("array<string>")), s["item"]),
-        ),
-    )
-
-
-def top_candidates(df: DataFrame, n: int = config.N_CANDIDATES) -> DataFrame:
-    """One row per account with ``candidates``: its first ``n`` unseen items by
-    score descending, ties by item, each with its 1-based ``rank``. Every block
-    hands on its own first ``n`` only."""
-    extra = [f.name for f in df.schema["unseen"].dataType.elementType if f.name not in ("item", "score")]
-    keyed = F.transform("unseen", lambda s: F.struct((-s["score"]).alias("k"), s["item"].alias("item"), s["score"].alias("score"), *(s[c].alias(c) for c in extra)))
-    best = df.select("account_id", F.slice(F.array_sort(keyed), 1, n).alias("best"))
-    merged = best.groupBy("account_id").agg(F.slice(F.array_sort(F.flatten(F.collect_list("best"))), 1, n).alias("best"))
-    ranked = F.transform("best", lambda s, i: F.struct((i + 1).alias("rank"), *(s[c].alias(c) for c in ("item", "score", *extra))))
-    return merged.select("account_id", ranked.alias("candidates"))
+def _best(batch: pa.RecordBatch, items: pa.Table, n: int | None) -> pa.RecordBatch:
+    """Per account, its ``n`` best items of a block that it hasn't seen."""
+    block = [np.stack(items["factors"].to_numpy()), items["bias"].to_numpy()]
+    factors = batch["factors"].flatten().to_numpy().reshape(batch.num_rows, -1)
+    scores = factors @ block[0].T + batch["bias"].to_numpy()[:, None] + block[1]
+    seen = batch["seen"]
+    at = pc.index_in(seen.flatten(), value_set=items["item"].combine_chunks())
+    rows = np.repeat(np.arange(batch.num_rows), np.diff(seen.offsets.to_numpy()))
+    known = at.is_valid().to_numpy(zero_copy_only=False)
+    open_ = np.ones(scores.shape, bool)
+    open_[rows[known], at.drop_null().to_numpy()] = False
+    order = np.argsort(np.where(open_, -scores, np.inf), axis=1, kind="stable")  # items come sorted
+    sizes = open_.sum(1) if n is None else np.minimum(open_.sum(1), n)
+    taken = order[np.arange(order.shape[1]) < sizes[:, None]]
+    columns = {"item": items["item"].take(taken), "score": pa.array(scores[np.repeat(np.arange(len(sizes)), sizes), taken])}
+    columns |= {c: items[c].take(taken) for c in items.column_names if c not in ("item", "factors", "bias")}
+    found = pa.StructArray.from_arrays([c.combine_chunks() if isinstance(c, pa.ChunkedArray) else c for c in columns.values()], list(columns))
+    offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
+    return pa.RecordBatch.from_arrays([batch["account_id"], pa.ListArray.from_arrays(offsets, found)], ["account_id", "best"])
+
+
+def ranked_items(accounts: DataFrame, item_factors: DataFrame, n: int | None = None, block_items: int = BLOCK_ITEMS) -> DataFrame:
+    """One row per account with ``candidates``: its ``n`` best items, all by
+    default, less those in ``seen``, by score descending, ties by item, each with
+    its 1-based ``rank`` and what else ``item_factors`` tells of it.
+
+    ``accounts`` has ``account_id, factors, bias, seen``. The model's items are
+    as many as a hand-kept catalog has; if they don't fit one broadcast, each
+    block of them meets the accounts by itself and hands on ``n`` items.
+    """
+    ship_package(accounts.sparkSession)
+    items = item_factors.orderBy("item").toArrow()
+    extra = [f for f in item_factors.schema if f.name not in ("item", "factors", "bias")]
+    fields = ", ".join(["item string", "score double", *(f"{f.name} {f.dataType.simpleString()}" for f in extra)])
+    rows = max(1, BLOCK_SCORES // max(1, min(len(items), block_items)))
+    seen = F.coalesce("seen", F.array().cast("array<string>")).alias("seen")
+    accounts = accounts.select("account_id", "factors", "bias", seen)
+
+    def against(block: pa.Table) -> DataFrame:
+        shared = accounts.sparkSession.sparkContext.broadcast(block)
+
+        def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for start in range(0, batch.num_rows, rows):
+                    yield _best(batch.slice(start, rows), shared.value, n)
+
+        return accounts.mapInArrow(best, f"account_id bigint, best array<struct<{fields}>>")
+
+    names = ["item", "score", *(f.name for f in extra)]
+    found = [against(items.slice(start, block_items)) for start in range(0, len(items), block_items)]
+    if not found:
+        return accounts.select("account_id", F.array().cast(f"array<struct<rank int, {fields}>>").alias("candidates"))
+    best = found[0]
+    if len(found) > 1:
+        for other in found[1:]:
+            best = best.unionAll(other)
+        keyed = F.transform(F.flatten(F.collect_list("best")), lambda s: F.struct((-s["score"]).alias("k"), *(s[c].alias(c) for c in names)))
+        merged = F.transform(F.array_sort(keyed), lambda s: F.struct(*(s[c].alias(c) for c in names)))
+        best = best.groupBy("account_id").agg((merged if n is None else F.slice(merged, 1, n)).alias("best"))
+    return best.select("account_id", F.transform("best", lambda s, i: F.struct((i + 1).alias("rank"), *(s[c].alias(c) for c in names))).alias("candidates"))
 
 
 def with_allowed(df: DataFrame, marker: str = config.EXCLUDE_MARKER) -> DataFrame:

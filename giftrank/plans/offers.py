@@ -22,13 +22,16 @@ from giftrank.sources.tables import Tables, read_table
 OFFERS_SCHEMA = "account_id string, gift_ids array<string>, avg_score double, tier string, group string"
 
 
-def scored_accounts(spark: SparkSession, base: str, ids: DataFrame | None = None) -> DataFrame:
-    """Audience accounts known to the model with ``scores`` over every item, a
-    row per block of items. ``ids`` are distinct account ids (the audience list by default)."""
-    ids = sl.audience_ids(read_table(spark, base, "audience_list")) if ids is None else ids
+def ranked_items(spark: SparkSession, base: str, ids: DataFrame, weights: DataFrame | None = None, n: int | None = None) -> DataFrame:
+    """Model items in order of score for the accounts in ``ids`` that the model
+    knows, less those that ``weights`` has for them."""
     known = sl.known_accounts(ids, read_table(spark, base, "account_factors"))
+    if weights is None:
+        known = known.withColumn("seen", F.lit(None).cast("array<string>"))
+    else:
+        known = known.join(sl.seen_items(weights, ids), "account_id", "left")
     items = sl.with_item_categories(read_table(spark, base, "item_factors"), dims.load_catalog(spark, base))
-    return sl.with_scores(known, sl.item_blocks(items))
+    return sl.ranked_items(known, items, n)
 
 
 def slate_frame(spark: SparkSession, base: str, as_of=None, since: dt.date = config.SINCE,
@@ -47,9 +50,7 @@ def slate_frame(spark: SparkSession, base: str, as_of=None, since: dt.date = con
     ids = sl.audience_ids(audience)
     catalog = dims.load_catalog(spark, base)
     weights = minmax_scale(spark, base, as_of, since) if weights is None else weights
-    df = sl.with_unseen(scored_accounts(spark, base, ids), sl.seen_items(weights, ids))
-    df = sl.top_candidates(df, n)
-    df = sl.with_allowed(df, marker)
+    df = sl.with_allowed(ranked_items(spark, base, ids, weights, n), marker)
     df = sl.with_top_slate(df, k)
     df = sl.with_backfill(df, dims.allowed_category_array(catalog, marker), k, seed)
     df = sl.with_mean(df, k)
@@ -58,15 +59,16 @@ def slate_frame(spark: SparkSession, base: str, as_of=None, since: dt.date = con
 
 def score_items(spark: SparkSession, base: str) -> DataFrame:
     """Every model item scored for every audience account known to the model."""
-    return sl.explode_array(scored_accounts(spark, base), "scores", ["item", "score"])
+    ids = sl.audience_ids(read_table(spark, base, "audience_list"))
+    return sl.explode_array(ranked_items(spark, base, ids), "candidates", ["item", "score"])
 
 
 def unseen_items(spark: SparkSession, base: str, as_of=None, since: dt.date = config.SINCE) -> DataFrame:
     """Scored items minus the ones the account already bought."""
     as_of = as_of_value(spark, as_of)
     ids = sl.audience_ids(read_table(spark, base, "audience_list"))
-    df = sl.with_unseen(scored_accounts(spark, base, ids), sl.seen_items(minmax_scale(spark, base, as_of, since), ids))
-    return sl.explode_array(df, "unseen", ["item", "score"])
+    df = ranked_items(spark, base, ids, minmax_scale(spark, base, as_of, since))
+    return sl.explode_array(df, "candidates", ["item", "score"])
 
 
 def top_candidates(spark: SparkSession, base: str, as_of=None, since: dt.date = config.SINCE,

@@ -50,10 +50,13 @@ def test_wide_export_keeps_items_that_differ_in_case(spark):
 
 def test_candidates_do_not_depend_on_item_blocks(spark):
     items = spark.createDataFrame([(f"i{i:03d}", [float(i % 5), 1.0], (i * 7 % 11) / 8) for i in range(200)], "item string, factors array<double>, bias double")
-    known = spark.createDataFrame([(1, [1.0, 0.5], 0.0), (2, [-1.0, 0.25], 1.0)], "account_id long, factors array<double>, bias double")
-    seen = spark.createDataFrame([(1, ["i004", "i009"])], "account_id long, seen array<string>")
-    found = [
-        {r.account_id: r.candidates for r in sl.top_candidates(sl.with_unseen(sl.with_scores(known, sl.item_blocks(items, size)), seen), 9).collect()}
-        for size in (1000, 7)
-    ]
-    assert found[0] == found[1] and len(found[0][1]) == 9 and "i004" not in {c.item for c in found[0][1]}
+    accounts = [(1, [1.0, 0.5], 0.0, ["i004", "i009", "gone"]), (2, [-1.0, 0.25], 1.0, None)]
+    known = spark.createDataFrame(accounts, "account_id long, factors array<double>, bias double, seen array<string>")
+    for n in (9, None):
+        found = [{r.account_id: [tuple(c) for c in r.candidates] for r in sl.ranked_items(known, items, n, size).collect()} for size in (1000, 7)]
+        assert found[0] == found[1]
+        for account, factors, bias, seen in accounts:
+            scores = [(item, y[0] * factors[0] + y[1] * factors[1] + bias + b) for item, y, b in items.collect() if item not in (seen or ())]
+            best = sorted(scores, key=lambda s: (-s[1], s[0]))[:n]
+            assert found[0][account] == [(rank, *s) for rank, s in enumerate(best, 1)]
+    assert [r.candidates for r in sl.ranked_items(known, items.limit(0), 9).collect()] == [[], []]
