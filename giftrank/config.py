@@ -44,6 +44,3 @@ SEED = 0
 # Run time used when neither an argument nor the ``giftrank.asOf`` session
 # setting names one.
 DEFAULT_AS_OF = "2024-03-31 12:00:00"
-
-# Most item columns that the wide export of the interaction table may have.
-MAX_WIDE_ITEMS = 20_000

@@ -129,13 +129,18 @@ def minmax_scale(totals: DataFrame) -> DataFrame:
     )
 
 
-def matrix_items(totals: DataFrame, limit: int = config.MAX_WIDE_ITEMS) -> list[str]:
-    """Sorted distinct items of the matrix; item-sized, checked against ``limit``."""
-    items = totals.select("item").distinct()
-    n = items.count()
-    if n > limit:
-        raise ValueError(f"{n} matrix items exceed the bound of {limit} for a wide export")
-    return [r.item for r in items.orderBy("item").collect()]
+def matrix_items(totals: DataFrame) -> list[str]:
+    """Sorted distinct items of the matrix, as many as the hand-kept catalog has at most."""
+    return [r.item for r in totals.select("item").distinct().orderBy("item").collect()]
+
+
+def with_zero_cells(totals: DataFrame) -> DataFrame:
+    """``totals`` and a row with quantity 0 for every item that an account in it
+    has no row for."""
+    items = totals.select(F.collect_set("item").alias("items")).scalar()
+    bought = totals.groupBy("account_id").agg(F.collect_set("item").alias("bought"))
+    others = bought.select("account_id", F.explode(F.array_except(items, F.col("bought"))).alias("item"))
+    return totals.select("account_id", "item", "quantity").unionAll(others.withColumn("quantity", F.lit(0).cast("bigint")))
 
 
 def interaction_pivot(totals: DataFrame, items: list[str] | None = None) -> DataFrame:

@@ -93,8 +93,9 @@ def interaction_pivot(spark: SparkSession, base: str, as_of=None, since: dt.date
 
 
 def interaction_unpivot(spark: SparkSession, base: str, as_of=None, since: dt.date = config.SINCE) -> DataFrame:
-    """The wide export turned back into long rows, zero cells included."""
-    return it.interaction_unpivot(interaction_pivot(spark, base, as_of, since))
+    """The whole matrix as long rows, zero cells included, for any number of items."""
+    checkpoint_dir(spark)
+    return it.with_zero_cells(interactions(spark, base, as_of, since).checkpoint())
 
 
 def dense_index(spark: SparkSession, base: str, as_of=None, since: dt.date = config.SINCE) -> DataFrame:

@@ -60,3 +60,10 @@ def test_candidates_do_not_depend_on_item_blocks(spark):
             best = sorted(scores, key=lambda s: (-s[1], s[0]))[:n]
             assert found[0][account] == [(rank, *s) for rank, s in enumerate(best, 1)]
     assert [r.candidates for r in sl.ranked_items(known, items.limit(0), 9).collect()] == [[], []]
+
+
+def test_zero_cells_of_many_items(spark):
+    totals = spark.range(50_000).select(F.lit(1).cast("long").alias("account_id"), F.concat(F.lit("i"), "id").alias("item"), F.lit(2).cast("long").alias("quantity"))
+    totals = totals.unionAll(spark.createDataFrame([(2, "i7", 5), (2, "new", 1)], totals.schema))
+    found = {(r.account_id, r.quantity): r["count"] for r in it.with_zero_cells(totals).groupBy("account_id", "quantity").count().collect()}
+    assert found == {(1, 2): 50_000, (1, 0): 1, (2, 5): 1, (2, 1): 1, (2, 0): 49_999}
