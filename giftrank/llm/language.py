@@ -74,7 +74,7 @@ class LanguageModel:
         """Shares of the chosen languages in each text, zero for all others.
 
         The candidate sets are the most present language, the two most present
-        ones, and so on up to all that have a notable share.
+        ones, and so on up to all of them.
         """
         count = len(self.names)
         rows = np.arange(len(counts))
@@ -83,11 +83,11 @@ class LanguageModel:
         if count == 1:
             return chosen
         price = PENALTY * np.log(np.maximum(counts.sum(1), 2))
-        full, _ = self.shares(counts, np.ones((len(counts), count), np.float32))
+        full, most = self.shares(counts, np.ones((len(counts), count), np.float32))
         order = (-full).argsort(1)
         for size in range(2, count + 1):
-            # A language with next to no share can't pay its price.
-            open_ = rows[full[rows, order[:, size - 1]] > 0.02]
+            # No set of languages is likelier than all of them together.
+            open_ = rows[most - (size - 1) * price > best]
             if not len(open_):
                 break
             allowed = np.zeros((len(open_), count), np.float32)
@@ -143,7 +143,7 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
         for batch in text_runs(batches, limit=1 << 20):
             first, shares, _ = _judged(batch.column(1), shared.value)
             score = np.clip(np.round(shares.max(1).astype(np.float64), 6), 0, 1)
-            found = [names[s > 0.005].tolist() for s in shares]
+            found = [names[s > 0].tolist() for s in shares]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(names[first].tolist()), pa.array(score), pa.array(found, pa.list_(pa.string()))],
                 ["id", "lang_pred", "score", "languages"],

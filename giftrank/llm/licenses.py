@@ -1,14 +1,13 @@
 """License notices found by an exact set-similarity join with templates.
 
-Every line of a text is a block, taken as a set of words, and so is every run of
-words somewhat longer than the longest template, as notices wrap over line
-breaks. A template fits a block if the block holds at least a given share of the
-template's words, and all of those that tell its license from others. To
-find all such pairs without comparing every block with every template, words
-are ordered from the rarest in the corpus to the most frequent: a fitting block
-must share one of the template's first few words in that order (prefix filter),
-be long enough (length filter), and have enough template words left behind the
-shared one (positional filter). What passes is verified word by word.
+A template fits a run of words, somewhat longer than itself and over line
+breaks, that holds a given share of the template's words and every phrase that
+tells its license from others. To find all such pairs without comparing every
+run with every template, words are ordered from the rarest in the corpus to the
+most frequent: a fitting run must share one of the template's first few words
+in that order (prefix filter), be long enough (length filter), and have enough
+template words left behind the shared one (positional filter). What passes is
+verified word by word.
 
 Besides, a few short phrases are counted wherever their words stand in a row.
 """
@@ -29,19 +28,39 @@ from giftrank.session import checkpoint_dir, ship_package
 #: Phrases and the label each stands for.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-#: Wordings of common notices, by label. Words between asterisks tell the license from others and may not be absent.
+# The parts of Creative Commons licenses beside attribution, short and long, and what may follow them in a notice.
+CC_PARTS = ((), ("nc noncommercial",), ("sa sharealike",), ("nd noderivatives",), ("nc noncommercial", "sa sharealike"), ("nc noncommercial", "nd noderivatives"))
+CC_ENDS = ("license", "2", "3", "4")
+
+
+def cc_templates() -> list[tuple[str, str]]:
+    found = []
+    for parts in CC_PARTS:
+        short, long = (" ".join(["", *(p.split()[n] for p in parts)]) for n in (0, 1))
+        for end in CC_ENDS:
+            found += [(f"cc-by{short.replace(' ', '-')}", text) for text in
+                      (f"licensed under *cc by{short} {end}*", f"licensed under a creative commons *attribution{long} {end}*")]
+    return found
+
+
+#: Wordings of common notices, by label. Phrases between asterisks tell the license from others and must stand as they are.
 TEMPLATES = (
-    ("mit", "released under the *mit* license"),
+    ("mit", "released under the *mit license*"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
-    ("apache-2.0", "released under the *apache* license"),
-    ("apache-2.0", "licensed under the *apache* license version *2*.0"),
-    ("gpl", "released under the *gpl* license"),
-    ("gpl", "this work is licensed under the *gnu public* license"),
-    ("gpl", "this work is licensed under the gnu *general public* license"),
-    ("cc-by", "released under the creative commons *attribution* license"),
-    ("cc-by", "this work is licensed under a creative commons *attribution* license"),
-    ("bsd", "released under the *bsd* license"),
+    ("isc", "released under the *isc license*"),
+    ("isc", "permission to use copy modify and distribute this software for any purpose with or without fee is hereby granted"),
+    ("apache-2.0", "released under the *apache license*"),
+    ("apache-2.0", "licensed under the *apache license version 2*"),
+    ("gpl", "released under the *gpl*"),
+    ("gpl", "released under the *gpl license*"),
+    ("gpl", "licensed under the *gnu public license*"),
+    ("gpl", "licensed under the *gnu general public license*"),
+    ("lgpl", "licensed under the *gnu lesser general public license*"),
+    ("agpl", "licensed under the *gnu affero general public license*"),
+    ("mpl", "licensed under the *mozilla public license*"),
+    ("bsd", "released under the *bsd license*"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
+    *cc_templates(),
 )
 CONTAINMENT = 0.8
 
@@ -53,35 +72,44 @@ def words_of(text: bytes) -> list[bytes]:
     return text.translate(WORD_BYTES).split()
 
 
-def telling_words(template: str) -> set[bytes]:
-    """The words between asterisks."""
-    return set(words_of(" ".join(template.split("*")[1::2]).encode()))
+def telling_phrases(template: str) -> set[bytes]:
+    """What stands between asterisks, as single words or words joined by blanks."""
+    return {b" ".join(words_of(phrase.encode())) for phrase in template.split("*")[1::2]}
 
 
-def run_length(templates: tuple[tuple[str, str], ...], containment: float) -> int:
-    """Words of the longest template, with as much room for others as it may lack."""
-    return ceil(max((len(words_of(text.encode())) for _, text in templates), default=0) / containment - 1e-9)
+def run_length(template: str, containment: float) -> int:
+    """Words of a template, with as much room for others as it may lack."""
+    return ceil(len(words_of(template.encode())) / containment - 1e-9)
 
 
-def runs_of(words: list[bytes], order: dict[bytes, int], rare: frozenset[bytes], length: int) -> set[tuple[int, ...]]:
+def known_words(words: list[bytes], order: dict[bytes, int], phrases: dict[bytes, list[list[bytes]]]) -> list[tuple[int, int]]:
+    """Place and rank of every template word and, where it starts, of every telling phrase."""
+    found = []
+    for at, word in enumerate(words):
+        if word in order:
+            found.append((at, order[word]))
+            found += [(at, order[b" ".join(p)]) for p in phrases.get(word, ()) if words[at : at + len(p)] == p]
+    return found
+
+
+def runs_of(known: list[tuple[int, int]], rare: set[int], length: int) -> set[tuple[int, ...]]:
     """The sorted template words of every run of ``length`` words that holds a rare one.
 
     Runs that start between two template words hold no more than the one that
     starts at the second, and are left out.
     """
-    known = [(at, order[w], w in rare) for at, w in enumerate(words) if w in order]
     found, end, last_rare = set(), 0, -1
-    for start, (at, _, _) in enumerate(known):
+    for start, (at, _) in enumerate(known):
         while end < len(known) and known[end][0] < at + length:
-            last_rare = end if known[end][2] else last_rare
+            last_rare = end if known[end][1] in rare else last_rare
             end += 1
         if last_rare >= start:
-            found.add(tuple(sorted({rank for _, rank, _ in known[start:end]})))
+            found.add(tuple(sorted({rank for _, rank in known[start:end]})))
     return found
 
 
 def word_counts(docs: DataFrame, vocabulary: set[bytes], text_col: str = "text") -> dict[bytes, int]:
-    """In how many blocks of the corpus each word of the templates stands."""
+    """In how many lines of the corpus each word of the templates stands."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter[bytes] = Counter()
         for batch in text_runs(batches, column=0):
@@ -114,67 +142,72 @@ def scan(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES, ph
     spark = docs.sparkSession
     checkpoint_dir(spark)
     ship_package(spark)
-    sets = [(label, frozenset(words_of(text.encode())), telling_words(text)) for label, text in templates]
-    sets = [(label, words, telling) for label, words, telling in sets if words]
-    vocabulary = frozenset().union(*(w for _, w, _ in sets))
-    counts = word_counts(docs, vocabulary, text_col)
-    order = {w: i for i, w in enumerate(sorted(vocabulary, key=lambda w: (counts.get(w, 0), w)))}
-    listed = [
-        (n, label, sorted(order[w] for w in words), [order[w] for w in telling], ceil(containment * len(words) - 1e-9))
-        for n, (label, words, telling) in enumerate(sets)
-    ]
-    length = run_length(templates, containment)
-    fewest = min((least for *_, least in listed), default=0)
-    # The rarest words of a template, one of which every fitting block holds.
-    entries = [
-        (word, n, label, ranks, telling, least, at)
-        for n, label, ranks, telling, least in listed for at, word in enumerate(ranks[: len(ranks) - least + 1])
+    sets = [
+        (label, frozenset(words_of(text.encode())) | telling_phrases(text), telling_phrases(text), run_length(text, containment))
+        for label, text in templates if words_of(text.encode())
     ]
-    index = F.broadcast(spark.createDataFrame(entries, "word int, template int, label string, ranks array<int>, telling array<int>, least int, at int"))
-    rare = frozenset(w for w, i in order.items() if i in {e[0] for e in entries})
+    vocabulary = frozenset().union(*(w for _, w, *_ in sets))
+    counts = word_counts(docs, {w for token in vocabulary for w in token.split()}, text_col)
+    # A phrase is no more frequent than its rarest word.
+    order = {t: i for i, t in enumerate(sorted(vocabulary, key=lambda t: (min(counts.get(w, 0) for w in t.split()), -len(t.split()), t)))}
+    by_first: dict[bytes, list[list[bytes]]] = {}
+    for token in vocabulary:
+        if len(words := token.split()) > 1:
+            by_first.setdefault(words[0], []).append(words)
+    # The rarest words of a template, one of which every fitting run holds.
+    entries = []
+    for n, (label, words, telling, length) in enumerate(sets):
+        ranks, least = sorted(order[w] for w in words), ceil(containment * len(words) - 1e-9)
+        entries += [(word, length, n, label, ranks, [order[w] for w in telling], least, at) for at, word in enumerate(ranks[: len(ranks) - least + 1])]
+    index = F.broadcast(spark.createDataFrame(
+        entries, "word int, length int, template int, label string, ranks array<int>, telling array<int>, least int, at int"
+    ))
+    rare_by_length = {length: {e[0] for e in entries if e[1] == length} for length in {e[1] for e in entries}}
+    ranked = sorted(order, key=order.__getitem__)
+    rare_words = frozenset(w for e in entries for w in ranked[e[0]].split())
     runs = [b" " + b" ".join(words_of(p.encode())) + b" " for p in phrases]
     names = [*phrases.values()]
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = source.schema["id"].dataType.simpleString()
 
     def places(text: bytes, run: bytes) -> list[int]:
-        found, at = [], text.find(run)
+        found, at, last, word = [], text.find(run), 0, 0
         while at >= 0:
-            found.append(text.count(b" ", 0, at))
-            at = text.find(run, at + 1)
+            word += text.count(b" ", last, at)
+            found.append(word)
+            last, at = at, text.find(run, at + 1)
         return found
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_runs(batches):
             rows = []
             for text in as_bytes(batch.column(1)):
-                lines = [line.split() for line in text.translate(LINE_BYTES).split(b"\n")]
-                words = [w for line in lines for w in line]
+                words = words_of(text)
                 joined = b" " + b" ".join(words) + b" "
                 starts = [places(joined, p) for p in runs]
                 every = [s for found in starts for s in found]
-                blocks = set()
-                if not rare.isdisjoint(words):
-                    blocks = {tuple(sorted(order[w] for w in order.keys() & set(line))) for line in lines if not rare.isdisjoint(line)}
-                    blocks |= runs_of(words, order, rare, length)
+                blocks = []
+                if not rare_words.isdisjoint(words):
+                    known = known_words(words, order, by_first)
+                    blocks = [{"length": n, "words": run} for n, rare in rare_by_length.items() for run in runs_of(known, rare, n)]
                 labels = sorted({n for n, found in zip(names, starts) if found})
-                rows.append((len(words), len(every), min(every, default=None), max(every, default=None), labels, [b for b in blocks if len(b) >= fewest]))
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.string()), pa.list_(pa.list_(pa.int32())))
+                rows.append((len(words), len(every), min(every, default=None), max(every, default=None), labels, blocks))
+            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.string()), pa.list_(pa.struct({"length": pa.int32(), "words": pa.list_(pa.int32())})))
             columns = [pa.array(c, k) for c, k in zip(zip(*rows), kinds)]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["id", "n_words", "n_base", "first_word", "last_word", "base", "blocks"])
 
     marked = source.mapInArrow(
-        run, f"id {id_type}, n_words bigint, n_base bigint, first_word bigint, last_word bigint, base array<string>, blocks array<array<int>>"
+        run, f"id {id_type}, n_words bigint, n_base bigint, first_word bigint, last_word bigint, base array<string>, blocks array<struct<length int, words array<int>>>"
     ).checkpoint()
     shared = F.size(F.array_intersect("block", "ranks"))
     block_left = F.size("block") - F.col("place")
     template_left = F.size("ranks") - F.col("at")
-    # Only blocks with a rare template word are listed, so few rows carry any.
-    blocks = marked.where(F.size("blocks") > 0).select("id", F.explode("blocks").alias("block")).select(
-        "id", "block", F.posexplode("block").alias("place", "word")
+    # Only runs with a rare template word are listed, so few rows carry any.
+    blocks = marked.where(F.size("blocks") > 0).select("id", F.inline("blocks").alias("length", "block")).select(
+        "id", "length", "block", F.posexplode("block").alias("place", "word")
     )
     fits = (
-        blocks.join(index, "word")
+        blocks.join(index, ["word", "length"])
         .where((F.size("block") >= F.col("least")) & (F.least(block_left, template_left) + F.least("place", "at") >= F.col("least")))
         .where((shared >= F.col("least")) & (F.size(F.array_except("telling", "block")) == 0))
         .groupBy("id").agg(F.collect_set("label").alias("found"), F.max(shared / F.size("ranks")).alias("share"))

@@ -18,13 +18,15 @@ from giftrank.llm.expressions import let, words
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8  # words in a passage that counts as repeated; a power of two
 
-# Frequent function words of English, German, French and Spanish, lower case.
+# Frequent function words of English, German, French and Spanish, lower case. The list
+# says nothing of texts in other scripts, so words in these count like those on it.
 STOP_WORDS = (
     "a and are as at be by for from he in is it of on or that the this to was with "
     "auf das dem den der des die ein eine im in ist mit nicht sich und von zu "
     "au dans des du elle est et la le les ou par pas pour que qui sur un une "
     "con de del el en las lo los mi no o para por se su una y"
 ).split()
+OTHER_SCRIPT = r"[\p{L}&&[^\p{IsLatin}]]"
 
 
 @dataclass(frozen=True)
@@ -107,7 +109,7 @@ def measures(text: Column) -> Column:
         return F.struct(
             F.size(ws).cast("long").alias("n_words"),
             F.length(F.array_join(ws, "")).cast("long").alias("word_chars"),
-            F.size(F.filter(ws, lambda w: w.isin(STOP_WORDS))).cast("long").alias("n_stop_words"),
+            F.size(F.filter(ws, lambda w: w.isin(STOP_WORDS) | w.rlike(OTHER_SCRIPT))).cast("long").alias("n_stop_words"),
             repeated_words(ws).alias("n_repeat_words"),
         )
 

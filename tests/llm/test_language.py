@@ -41,3 +41,11 @@ def test_nothing_learned(spark):
     model = language.fit(docs.selectExpr("text", "cast(null as string) as lang"))
     assert {r.lang_pred for r in language.identify(docs, model).collect()} == {"und"}
     assert [r.doc_id for r in language.keep_identified(docs, model, 0.5).collect()] == [1]
+
+
+def test_a_small_share_of_a_long_text_is_found(spark):
+    train = [(invented(lang, 200, i), lang) for lang in SYLLABLES for i in range(10)]
+    model = language.fit(spark.createDataFrame(train, "text string, lang string"))
+    texts = [(1, invented("xa", 30_000, 3) + " " + invented("xb", 300, 3)), (2, invented("xa", 30_000, 4))]
+    found = language.identify(spark.createDataFrame(texts, "doc_id long, text string"), model).orderBy("doc_id").collect()
+    assert [r.languages for r in found] == [["xa", "xb"], ["xa"]]

@@ -37,3 +37,10 @@ def test_clean_text_stays_and_symbols_go(spark):
     docs = spark.createDataFrame([(1, clean), (1, clean), (2, marked), (3, None)], "doc_id long, text string")
     assert [r.doc_id for r in quality.keep(docs).collect()] == [1, 1]
     assert quality.judge(docs.limit(0)).count() == 0
+
+
+def test_texts_in_other_scripts_stay(spark):
+    russian = "Вчера вечером мы долго гуляли по старому городу, смотрели на реку и говорили о том, что осень в этом году пришла рано. В 1990 году было так же."
+    greek = "Το πρωί ο ήλιος έλαμπε πάνω από τη θάλασσα και οι ψαράδες γύριζαν στο λιμάνι με τις βάρκες τους γεμάτες ψάρια για την αγορά"
+    docs = spark.createDataFrame([(1, russian), (2, greek), (3, "0451 " * 5 + "77 12 " * 9 + "18 19 20 21 22 23 24 25")], "doc_id long, text string")
+    assert [r.doc_id for r in quality.keep(docs).orderBy("doc_id").collect()] == [1, 2]
