@@ -120,8 +120,9 @@ def ranked_items(accounts: DataFrame, item_factors: DataFrame, n: int | None = N
 
 
 def with_allowed(df: DataFrame, marker: str = config.EXCLUDE_MARKER) -> DataFrame:
-    """Drop candidates whose category holds ``marker``. Ranks are kept, so
-    the top-n cut happened before this filter."""
+    """Drop candidates whose category holds ``marker`` or is NULL, for which no
+    gift could be named. Ranks are kept, so the top-n cut happened before this
+    filter."""
     return df.withColumn(
         "allowed", F.filter(F.col("candidates"), lambda c: ~c["category"].contains(marker))
     )
@@ -196,10 +197,14 @@ def with_labels(df: DataFrame) -> DataFrame:
     return df.withColumn("labels", occurrence_labels(F.transform(F.col("slate"), lambda s: s["category"])))
 
 
-def with_gift_ids(df: DataFrame, gifts: Column) -> DataFrame:
+def with_gift_ids(df: DataFrame, gifts: Column, default: str | None = None) -> DataFrame:
     """Add ``gift_ids`` in label order and ``missing_label``: whether any
-    label has no gift line."""
+    label has no gift line. With a ``default``, such labels get it and none is missing."""
     df = df.withColumn("_gifts", gifts)
+    if default is not None:
+        known = lambda l: F.map_contains_key(F.col("_gifts"), l)
+        ids = F.transform("labels", lambda l: F.when(known(l), F.try_element_at(F.col("_gifts"), l)).otherwise(F.lit(default)))
+        return df.withColumn("gift_ids", ids).withColumn("missing_label", F.lit(False)).drop("_gifts")
     return (
         df.withColumn("gift_ids", F.transform(F.col("labels"), lambda l: F.try_element_at(F.col("_gifts"), l)))
         .withColumn("missing_label", F.exists(F.col("labels"), lambda l: ~F.map_contains_key(F.col("_gifts"), l)))

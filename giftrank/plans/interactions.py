@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from giftrank import config
 from giftrank.operators import interactions as it
 from giftrank.operators.indexing import range_index
+from giftrank.operators.slates import with_item_categories
 from giftrank.plans.stores import Store
 from giftrank.session import as_of_value, checkpoint_dir
 from giftrank.sources.dimensions import load_catalog
@@ -77,14 +78,19 @@ def audience_purchases(spark: SparkSession, base: str, as_of=None, since: dt.dat
     return it.audience_purchases(interactions(spark, base, as_of, since), read_table(spark, base, "audience_list"))
 
 
-def minmax_scale(spark: SparkSession, base: str, as_of=None, since: dt.date = config.SINCE) -> DataFrame:
-    """Implicit-feedback weights in (0, 1] per (account, item).
+def minmax_scale(spark: SparkSession, base: str, as_of=None, since: dt.date = config.SINCE, leave_out: str | None = None) -> DataFrame:
+    """Implicit-feedback weights in (0, 1] per (account, item), without items
+    whose category holds the text ``leave_out``, if given.
 
     The totals are checkpointed: scaling reads them several times, the event
     log once.
     """
     checkpoint_dir(spark)
-    return it.minmax_scale(interactions(spark, base, as_of, since).checkpoint())
+    totals = interactions(spark, base, as_of, since)
+    if leave_out is not None:
+        kept = with_item_categories(totals, load_catalog(spark, base)).where(F.coalesce(~F.col("category").contains(leave_out), F.lit(True)))
+        totals = kept.select("account_id", "item", "quantity")
+    return it.minmax_scale(totals.checkpoint())
 
 
 def interaction_pivot(spark: SparkSession, base: str, as_of=None, since: dt.date = config.SINCE) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from giftrank.operators import slates as sl
 from giftrank.plans.audience import refreshed_ledger
 from giftrank.plans.interactions import minmax_scale
 from giftrank.plans.stores import StopAfter, Store
-from giftrank.session import as_of_value, checkpoint_dir
+from giftrank.session import as_of_value, checkpoint_dir, version_key
 from giftrank.sources import dimensions as dims
 from giftrank.sources.tables import Tables, read_table
 
@@ -192,11 +193,11 @@ def map_gifts(spark: SparkSession, base: str, as_of=None, since: dt.date = confi
 
 def offers_frame(spark: SparkSession, base: str, as_of=None, since: dt.date = config.SINCE,
                  audience: DataFrame | None = None, split: bool = False, seed: int = config.SEED,
-                 weights: DataFrame | None = None) -> DataFrame:
+                 weights: DataFrame | None = None, default_gift: str | None = None) -> DataFrame:
     """Offer rows for the audience, checked for missing gift labels before
-    anything is written."""
+    anything is written, unless a ``default_gift`` stands in for them."""
     slates = scored_slates(spark, base, as_of, since, audience, weights)
-    df = sl.with_gift_ids(slates, dims.gift_map(dims.load_gifts(spark, base)))
+    df = sl.with_gift_ids(slates, dims.gift_map(dims.load_gifts(spark, base)), default_gift)
     _require_labels(df)
     tiered = off.score_tiers(df.select("account_id", "mean", "gift_ids"))
     grouped = off.assign_groups(off.round_scores(tiered), split, seed)
@@ -257,6 +258,29 @@ def recommend_offers(spark: SparkSession, base: str, as_of=None, since: dt.date
     return recommend(spark, base, as_of, since, store=st.root, ledger=ledger)
 
 
+def deliver_report(spark: SparkSession, base: str, as_of=None, since: dt.date = config.SINCE, event_name: str = "free_gift_offer",
+                   default: str = "empty", store: str | None = None) -> DataFrame:
+    """The day's offers as the JSON report that the receiving system reads: one
+    object per account and line, read back from the written files. Labels that
+    the gift sheet lacks get the ``default`` gift id. Once the report is
+    complete, every offered account is pending in a new ledger version.
+    Fails if nobody gets an offer."""
+    as_of = as_of_value(spark, as_of)
+    st = Store(spark, store)
+    audience = read_table(spark, base, "audience_list")
+    key = batch_key(audience, since, model=f"report {event_name} {default}")
+    offers = st.daily("offers", as_of, OFFERS_SCHEMA, key)
+    if offers is None:
+        offers = st.write_daily("offers", offers_frame(spark, base, as_of, since, audience, default_gift=default), as_of, OFFERS_SCHEMA, key)
+    if offers.isEmpty():
+        raise RuntimeError(f"no offers for {as_of}")
+    path = f"{st.root}/report_json/{version_key(as_of)}-{uuid4().hex[:8]}"
+    ts = int(as_of.replace(tzinfo=dt.timezone.utc).timestamp())
+    off.report_records(offers, ts, event_name).select("record").write.text(path)
+    st.record_offers(refreshed_ledger(spark, base, as_of, st.ledger_before(base, as_of)), offers, as_of, key)
+    return off.reported_offers(spark.read.schema(off.REPORT).json(path))
+
+
 def record_offers(spark: SparkSession, base: str, as_of=None, since: dt.date = config.SINCE,
                   store: str | None = None) -> DataFrame:
     """The ledger version written after today's offers."""
