@@ -56,6 +56,16 @@ def distinct_payers(events: DataFrame, as_of: dt.datetime, since: dt.date = conf
     return payer_events(events, as_of, since).select("account_id").distinct()
 
 
+def first_payments(events: DataFrame, since: dt.date = config.SINCE) -> DataFrame:
+    """Time of each payer's first order since ``since``: ``account_id``, ``first_paid``."""
+    orders = events.where((F.col("event_name") == config.ORDER) & (F.col("event_date") >= date_lit(since)))
+    return earliest_payments(orders.select("account_id", F.col("event_time").alias("first_paid")))
+
+
+def earliest_payments(payments: DataFrame) -> DataFrame:
+    return payments.groupBy("account_id").agg(F.min("first_paid").alias("first_paid"))
+
+
 def exclude_payers(actives: DataFrame, payers: DataFrame) -> DataFrame:
     return actives.join(payers, "account_id", "left_anti")
 

@@ -16,10 +16,15 @@ from giftrank import config
 from giftrank.operators import audience as aud
 from giftrank.operators import ledger as led
 from giftrank.plans.stores import REFRESHED, Store
-from giftrank.session import as_of_value, checkpoint_dir
+from giftrank.session import as_of_value, checkpoint_dir, date_lit, ts_lit
+from giftrank.sources.landed_totals import LandedTotals, landed_between
 from giftrank.sources.tables import SCHEMAS, read_table
 
 
+PAYMENTS_SCHEMA = "account_id bigint, first_paid timestamp_ntz"
+SETTLING_DAYS = 3  # that rows of a landing day may take to appear in the event log
+
+
 class EmptyAudience(RuntimeError):
     """Nobody qualified for an offer on this run."""
 
@@ -50,6 +55,24 @@ def distinct_payers(spark: SparkSession, base: str, as_of=None, since: dt.date =
     return aud.distinct_payers(_events(spark, base), as_of_value(spark, as_of), since)
 
 
+def payers_so_far(events: DataFrame, as_of: dt.datetime, since: dt.date, st: Store) -> DataFrame:
+    """The accounts of ``distinct_payers``, without reading all orders again.
+
+    The store keeps each payer's first payment by landing day. A run adds the
+    days that have settled since the last one and reads later orders, and those
+    without a landing time in the history, from the log itself.
+    """
+    settled = as_of.date() - dt.timedelta(days=SETTLING_DAYS)
+    if not st.kept or settled < since:
+        return aud.distinct_payers(events, as_of, since)
+    stored = LandedTotals(st.table("first_payments"), since, schema=PAYMENTS_SCHEMA, combine=aud.earliest_payments)
+    stored.add(since, settled, lambda first, last: aud.first_payments(landed_between(events, first, last), since))
+    landed = F.col("ingested_at")
+    start, end = (date_lit(day).cast("timestamp_ntz") for day in (since, settled + dt.timedelta(days=1)))
+    rest = aud.first_payments(events.where(landed.isNull() | (landed < start) | (landed >= end)), since)
+    return stored.read().unionByName(rest).where(F.col("first_paid") <= ts_lit(as_of)).select("account_id").distinct()
+
+
 def exclude_payers(spark: SparkSession, base: str, as_of=None, since: dt.date = config.SINCE) -> DataFrame:
     """Tenured actives that never paid."""
     return aud.exclude_payers(tenured_actives(spark, base, as_of), distinct_payers(spark, base, as_of, since))
@@ -87,11 +110,13 @@ def exclude_cooldown(spark: SparkSession, base: str, as_of=None) -> DataFrame:
 
 
 def select_audience(spark: SparkSession, base: str, as_of: dt.datetime, ledger: DataFrame,
-                    since: dt.date = config.SINCE) -> tuple[DataFrame, DataFrame]:
-    """(audience, refreshed ledger) for a run starting from ``ledger``."""
+                    since: dt.date = config.SINCE, store: Store | None = None) -> tuple[DataFrame, DataFrame]:
+    """(audience, refreshed ledger) for a run starting from ``ledger``. Payers
+    are kept in ``store``, if given."""
     tenured = tenured_actives(spark, base, as_of)
     refreshed = led.refresh_ledger(ledger, tenured, as_of)
-    payers = aud.distinct_payers(_events(spark, base), as_of, since)
+    events = _events(spark, base)
+    payers = payers_so_far(events, as_of, since, store) if store else aud.distinct_payers(events, as_of, since)
     audience = aud.exclude_payers(led.exclude_cooldown(tenured, refreshed), payers).select("account_id")
     return audience, refreshed
 
@@ -110,7 +135,7 @@ def build_audience(spark: SparkSession, base: str, as_of=None, since: dt.date =
     checkpoint_dir(spark)
     done = st.daily("audience", as_of, SCHEMAS["audience_list"], since)
     if done is None:
-        audience, refreshed = select_audience(spark, base, as_of, st.ledger_before(base, as_of), since)
+        audience, refreshed = select_audience(spark, base, as_of, st.ledger_before(base, as_of), since, st)
         audience = audience.checkpoint()
         if audience.isEmpty():
             raise EmptyAudience(f"the audience for {as_of} is empty")

@@ -14,11 +14,11 @@ from giftrank import config
 from giftrank.operators import interactions as it
 from giftrank.plans.audience import build_audience
 from giftrank.plans.stores import Store
-from giftrank.session import as_of_value, date_lit, version_key
+from giftrank.session import as_of_value, version_key
 from giftrank.sources import event_log as log
 from giftrank.sources import exchange as ex
 from giftrank.sources.dimensions import load_catalog
-from giftrank.sources.landed_totals import LandedTotals
+from giftrank.sources.landed_totals import LandedTotals, landed_between
 from giftrank.sources.tables import read_table, table_path
 
 
@@ -53,11 +53,7 @@ def landed_spend_totals(events: DataFrame, catalog: DataFrame, first_day: dt.dat
                         since: dt.date = config.SINCE) -> DataFrame:
     """Interaction totals of the free spends that landed (``ingested_at``)
     from ``first_day`` to ``last_day``, whenever they were made."""
-    landed = events.where(
-        (F.col("ingested_at") >= date_lit(first_day).cast("timestamp_ntz"))
-        & (F.col("ingested_at") < date_lit(last_day + dt.timedelta(days=1)).cast("timestamp_ntz"))
-    )
-    return it.build_interactions(landed, catalog, dt.datetime.max, since)
+    return it.build_interactions(landed_between(events, first_day, last_day), catalog, dt.datetime.max, since)
 
 
 def merge_daily_interactions(spark: SparkSession, base: str, first_day: dt.date | None = None,

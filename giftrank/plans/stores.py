@@ -9,7 +9,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from giftrank.operators.ledger import record_offers
-from giftrank.session import store_dir, version_key
+from giftrank.session import STORE_KEY, store_dir, version_key
 from giftrank.sources.tables import SCHEMAS, read_table
 from giftrank.sources.versioned import VersionedTable
 
@@ -25,6 +25,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = store_dir(spark, root)
+        self.kept = bool(root or spark.conf.get(STORE_KEY, None))  # a fresh folder has nothing to reuse
 
     def table(self, name: str) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.root}/{name}")

@@ -1,4 +1,4 @@
-"""Interaction totals kept current without rewriting them.
+"""Interaction totals, and other sums over events, kept current without rewriting them.
 
 Each update adds a small table with the totals of the landing days that are
 new, named by its first and last day. Readers sum the tables, so days may come
@@ -13,8 +13,10 @@ import datetime as dt
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from giftrank.operators.interactions import interaction_totals
+from giftrank.session import date_lit
 from giftrank.sources.versioned import VersionedTable
 
 SCHEMA = "account_id bigint, item string, quantity bigint"
@@ -57,11 +59,20 @@ def adjoining(spans: list[Span]) -> Iterator[list[Span]]:
         yield group
 
 
+def landed_between(events: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Events that landed (``ingested_at``) from ``first`` to ``last``, whenever they happened."""
+    start, end = (date_lit(day).cast("timestamp_ntz") for day in (first, last + DAY))
+    return events.where((F.col("ingested_at") >= start) & (F.col("ingested_at") < end))
+
+
 class LandedTotals:
-    """Stored totals of free spends since one day, by landing day."""
+    """Stored totals of events since one day, by landing day: those of free
+    spends, unless ``schema`` and ``combine``, which sums rows of several
+    tables, say otherwise."""
 
-    def __init__(self, table: VersionedTable, since: dt.date, fold_tables: int = FOLD_TABLES) -> None:
-        self.table, self.since, self.fold_tables = table, since, fold_tables
+    def __init__(self, table: VersionedTable, since: dt.date, fold_tables: int = FOLD_TABLES, schema: str = SCHEMA,
+                 combine: Callable[[DataFrame], DataFrame] = interaction_totals) -> None:
+        self.table, self.since, self.fold_tables, self.schema, self.combine = table, since, fold_tables, schema, combine
 
     def _name(self, span: Span) -> str:
         return "_".join(day.strftime("%Y%m%d") for day in (self.since, *span))
@@ -81,8 +92,8 @@ class LandedTotals:
                     self.table.write(self._sum(group), self._name((group[0][0], group[-1][1])))
 
     def _sum(self, spans: list[Span]) -> DataFrame:
-        return interaction_totals(self.table.read_all([self._name(span) for span in spans], SCHEMA))
+        return self.combine(self.table.read_all([self._name(span) for span in spans], self.schema))
 
     def read(self) -> DataFrame:
-        """Total quantity per account and item over all stored days."""
+        """Totals over all stored days."""
         return self._sum(self.spans())
