@@ -6,7 +6,8 @@ trees depth first, each shared turn once. For every turn it states the position
 ids (counted along the conversation, not the sequence) and the intervals of the
 sequence that the turn may attend to: its own and those of its ancestors.
 
-Positions and intervals count characters of the formatted text.
+Positions and intervals count characters of the formatted text; ``tokenise``
+encodes the turns and states both in tokens, with the loss mask of each token.
 """
 
 from __future__ import annotations
@@ -15,10 +16,13 @@ import re
 from collections.abc import Iterator
 from hashlib import sha256
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from giftrank.llm.batches import text_runs
+from giftrank.llm.bpe import SPLIT, rank_encoder, read_ranks
 from giftrank.session import ship_package
 
 SEQUENCE_CHARS = 1 << 16
@@ -39,6 +43,12 @@ SEQUENCE_SCHEMA = (
 )
 
 
+TOKEN_SCHEMA = (
+    "ids array<int>, positions array<int>, loss array<boolean>, turns array<struct<start: int, length: int, "
+    "position: int, parent: int, attends: array<struct<start: int, end: int>>>>"
+)
+
+
 def escape(text: str) -> str:
     """Put one more backslash into every control string, also into escaped ones."""
     return PLAIN.sub(r"\1\\\2\3", text)
@@ -64,6 +74,17 @@ def parse_turn(formatted: str) -> tuple[str, str]:
     return ASSISTANT, unescape(formatted[: -len(END)])
 
 
+def attended(above: dict | None, start: int, end: int) -> list[dict]:
+    """Intervals that a turn from ``start`` to ``end`` attends to: those of the
+    turn ``above`` and itself. An unbroken line of turns is one interval."""
+    spans = [dict(a) for a in above["attends"]] if above else []
+    if spans and spans[-1]["end"] == start:
+        spans[-1]["end"] = end
+    else:
+        spans.append({"start": start, "end": end})
+    return spans
+
+
 class Sequence:
     """A sequence under construction: its text, turns and conversations."""
 
@@ -83,16 +104,11 @@ class Sequence:
             parent = self.path[-1][1] if self.path else -1
             text, loss_start, loss_length = format_turn(*turn)
             above = self.turns[parent] if self.path else None
-            own = {"start": self.length, "end": self.length + len(text)}
-            attends = [dict(a) for a in above["attends"]] if above else []
-            if attends and attends[-1]["end"] == own["start"]:
-                attends[-1]["end"] = own["end"]  # an unbroken line of turns is one interval
-            else:
-                attends.append(own)
             self.path.append((turn, len(self.turns)))
             self.turns.append({
                 "start": self.length, "length": len(text), "position": above["position"] + above["length"] if above else 0,
-                "parent": parent, "loss_start": self.length + loss_start, "loss_length": loss_length, "attends": attends,
+                "parent": parent, "loss_start": self.length + loss_start, "loss_length": loss_length,
+                "attends": attended(above, self.length, self.length + len(text)),
             })
             self.parts.append(text)
             self.length += len(text)
@@ -152,6 +168,49 @@ def format_conversations(turns: DataFrame, sequence_chars: int = SEQUENCE_CHARS,
     return ranged.select("id", "role", "text").mapInArrow(run, schema)
 
 
+def tokenise(sequences: DataFrame, rank_file: str, pattern: str = SPLIT) -> DataFrame:
+    """Packed sequences as tokens: ``ids``, their ``positions`` in the
+    conversation, ``loss`` (whether a model learns to produce the token),
+    ``turns`` and ``conversations``.
+
+    Each turn of a tree is encoded once, by the table of ranks in ``rank_file``.
+    ``start``, ``length``, ``position`` and the intervals of a turn count tokens.
+    The template's marks are ordinary text, and no token crosses the border of
+    a turn or of its loss span.
+    """
+    ship_package(sequences.sparkSession)
+    with open(rank_file, "rb") as f:
+        table = sequences.sparkSession.sparkContext.broadcast(f.read())
+    turn_type = sequences.sparkSession.createDataFrame([], TOKEN_SCHEMA).toArrow().schema.field("turns").type
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bpe = rank_encoder(read_ranks(table.value), pattern)
+        for batch in text_runs(batches, column=0):
+            ids, positions, loss, trees, ends = [], [], [], [], [0]
+            for sequence, turns in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                cuts = [(t["start"], t["start"] + t["loss_length"], t["start"] + t["length"]) for t in turns]
+                found = iter(bpe.encode([part for a, b, c in cuts for part in (sequence[a:b], sequence[b:c])]))
+                tree: list[dict] = []
+                length = 0
+                for turn, learned, given in zip(turns, found, found):
+                    above = tree[turn["parent"]] if turn["parent"] >= 0 else None
+                    own, position = (len(learned) + len(given)) // 4, above["position"] + above["length"] if above else 0
+                    tree.append({"start": length, "length": own, "position": position, "parent": turn["parent"],
+                                 "attends": attended(above, length, length + own)})
+                    ids += learned, given
+                    positions.append(np.arange(position, position + own, dtype=np.int32))
+                    loss.append(np.arange(own) < len(learned) // 4)
+                    length += own
+                trees.append(tree)
+                ends.append(ends[-1] + length)
+            lists = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values)) for values in (
+                np.frombuffer(b"".join(ids), "<i4"), np.concatenate([np.zeros(0, np.int32), *positions]), np.concatenate([np.zeros(0, bool), *loss]))]
+            yield pa.RecordBatch.from_arrays([*lists, pa.array(trees, turn_type), batch.column(2)], ["ids", "positions", "loss", "turns", "conversations"])
+
+    kept = sequences.schema["conversations"].dataType.simpleString()
+    return sequences.select("sequence", "turns", "conversations").mapInArrow(run, f"{TOKEN_SCHEMA}, conversations {kept}")
+
+
 def read_conversations(sequences: DataFrame, id_col: str = "conv_id") -> DataFrame:
     """What packed sequences hold, one row per conversation: ``id_col``,
     ``n_turns``, ``turns_sha256`` (of role, newline, text, newline per turn),

@@ -91,33 +91,39 @@ def evolve(lengths: list[int], elites: list[Bins], capacity: int, random: Random
     return population[0]
 
 
-def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, id_col: str = "doc_id", text_col: str = "text",
+                 keep_ids: bool = False) -> DataFrame:
     """``id``, ``piece`` (from 0), ``start``, ``length`` and ``ids_crc32`` of each
     document's pieces: its token ids and an end mark, cut only if longer than
-    ``capacity``. Null and empty texts consist of the end mark."""
+    ``capacity``. Null and empty texts consist of the end mark. With ``keep_ids``,
+    ``ids`` has the tokens themselves."""
     ship_package(docs.sparkSession)
     with open(tokenizer_file, encoding="utf-8") as f:
         tokenizer = docs.sparkSession.sparkContext.broadcast(f.read())
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     end = END_OF_TEXT.to_bytes(4, "little")
+    names = ["id", "piece", "start", "length", "ids_crc32", *["ids"] * keep_ids]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer.value)
         for batch in text_runs(batches):
-            rows = []
+            rows, parts = [], []
             for at, ids in enumerate(encoder.encode([normalised(t or "") for t in batch.column(1).to_pylist()])):
                 ids += end
                 for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[start : start + 4 * capacity]
                     rows.append((at, piece, start // 4, len(part) // 4, crc32(part)))
+                    if keep_ids:
+                        parts.append(part)
             at, piece, *rest = map(np.array, zip(*rows))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(at)), pa.array(piece.astype(np.int32)), *(pa.array(c.astype(np.int64)) for c in rest)],
-                ["id", "piece", "start", "length", "ids_crc32"],
-            )
+            columns = [batch.column(0).take(pa.array(at)), pa.array(piece.astype(np.int32)), *(pa.array(c.astype(np.int64)) for c in rest)]
+            if keep_ids:
+                ends = pa.array(np.cumsum([0, *rest[1]]), pa.int32())
+                columns.append(pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(parts), "<i4"))))
+            yield pa.RecordBatch.from_arrays(columns, names)
 
     id_type = source.schema["id"].dataType.simpleString()
-    return source.mapInArrow(run, f"id {id_type}, piece int, start bigint, length bigint, ids_crc32 bigint")
+    return source.mapInArrow(run, f"id {id_type}, piece int, start bigint, length bigint, ids_crc32 bigint" + ", ids array<int>" * keep_ids)
 
 
 def _evolve_cells(cells: DataFrame, capacity: int, epoch: int) -> DataFrame:
@@ -167,9 +173,11 @@ def _pack_level(open_: DataFrame, first_cell: int, n_cells: int, capacity: int)
     )
 
 
-def pack(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def pack(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, id_col: str = "doc_id", text_col: str = "text",
+         keep_ids: bool = False) -> DataFrame:
     """Where each piece of each document goes: ``id_col``, ``piece``, ``start``,
-    ``length``, ``ids_crc32``, ``sequence_id`` and ``offset``.
+    ``length``, ``ids_crc32``, ``sequence_id`` and ``offset``, and with
+    ``keep_ids`` its tokens, ``ids``, from which ``sequences`` makes whole sequences.
 
     Every document is packed, null and empty texts as a lone end mark and
     repeated rows each for itself. No sequence is longer than ``capacity``, and
@@ -177,7 +185,7 @@ def pack(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, id_col:
     nothing; other columns play no part.
     """
     checkpoint_dir(docs.sparkSession)
-    pieces = token_pieces(docs, tokenizer_file, capacity, id_col, text_col).withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    pieces = token_pieces(docs, tokenizer_file, capacity, id_col, text_col, keep_ids).withColumn("row", F.monotonically_increasing_id()).checkpoint()
     full = F.col("length") == capacity
     placed = pieces.where(full).select("row", (-F.col("row") - 1).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
     well_filled = F.col("filled") >= WELL_FILLED * capacity
@@ -197,5 +205,13 @@ def pack(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, id_col:
         placed = placed.union(packed.where(well_filled).select("row", "sequence_id", "offset"))
         packed, before = packed.where(~well_filled), poor
     return pieces.join(placed, "row").select(
-        F.col("id").alias(id_col), "piece", "start", "length", "ids_crc32", "sequence_id", "offset"
+        F.col("id").alias(id_col), "piece", "start", "length", "ids_crc32", "sequence_id", "offset", *["ids"] * keep_ids
     )
+
+
+def sequences(packed: DataFrame) -> DataFrame:
+    """Training sequences of pieces packed with their tokens: ``sequence_id``,
+    ``ids``, and ``starts``, where in them each document's piece begins."""
+    pieces = F.array_sort(F.collect_list(F.struct("offset", "ids")))
+    return packed.groupBy("sequence_id").agg(pieces.alias("pieces")).select(
+        "sequence_id", F.flatten("pieces.ids").alias("ids"), F.col("pieces.offset").alias("starts"))

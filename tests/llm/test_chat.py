@@ -1,8 +1,9 @@
 """Formatted conversations read back exactly; all chat turns are made up."""
 
+import os
 from hashlib import sha256
 
-from giftrank.llm import chat
+from giftrank.llm import bpe, chat
 
 MARKS = ["[INST]", "[/INST]", "</s>", "<s>", "[/ROLE]", "[\\INST]", "<\\\\/s>", "\\[INST]", "[INST] </s>[/INST", "plain", ""]
 
@@ -42,3 +43,30 @@ def test_a_tree_states_shared_turns_once():
     assert third["position"] == second["position"] == first["length"]
     assert third["attends"] == [{"start": 0, "end": first["length"]}, {"start": third["start"], "end": third["start"] + third["length"]}]
     assert second["attends"] == [{"start": 0, "end": second["start"] + second["length"]}]
+
+
+def test_tokens_of_each_conversation_lie_on_its_path(spark):
+    talks = {i: [("user", f"hello {i % 2}"), ("assistant", f"hi there {i % 3} </s>"), ("user", "é 世界" * (i % 4)), ("assistant", "")] for i in range(24)}
+    rows = [(k, n, role, text) for k, talk in talks.items() for n, (role, text) in enumerate(talk)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    with open(ranks, "rb") as f:
+        names = {i: t for t, i in bpe.read_ranks(f.read()).items()}
+    spelled = lambda ids: b"".join(names[i] for i in ids).decode()
+    seen, total = set(), 0
+    for r in chat.tokenise(chat.format_conversations(turns, sequence_chars=600), ranks).collect():
+        assert len(r.ids) == len(r.positions) == len(r.loss) == sum(t.length for t in r.turns)
+        total += len(r.ids)
+        for conversation in r.conversations:
+            # What the last turn may see is the conversation, whole and in order.
+            at = [i for a in r.turns[conversation.leaf].attends for i in range(a.start, a.end)]
+            assert [r.positions[i] for i in at] == [*range(len(at))]
+            talk = talks[conversation.id]
+            assert spelled(r.ids[i] for i in at) == "".join(chat.format_turn(*turn)[0] for turn in talk)
+            learned = spelled(r.ids[i] for i in at if r.loss[i])
+            assert learned == "".join(chat.escape(text) for role, text in talk if role == "assistant")
+            seen.add(conversation.id)
+    assert seen == talks.keys()
+    alone = chat.tokenise(chat.format_conversations(turns, sequence_chars=1), ranks).collect()
+    assert total < sum(len(r.ids) for r in alone)
+    assert chat.tokenise(chat.format_conversations(turns.limit(0)), ranks).count() == 0

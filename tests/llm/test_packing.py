@@ -64,3 +64,18 @@ def test_crossover_keeps_each_piece_once():
     assert sorted(i for b in child for i in b) == [*range(60)]
     best = packing.evolve(lengths, start, 1000, draw)
     assert len(best) <= min(map(len, start)) and all(sum(lengths[i] for i in b) <= 1000 for b in best)
+
+
+def test_sequences_hold_the_documents_whole(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = ["one two three " * (i % 40) for i in range(90)] + [None, "long " * 150]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    placed = packing.pack(docs, path, capacity=64, keep_ids=True).checkpoint()
+    whole = {r.sequence_id: r for r in packing.sequences(placed).collect()}
+    found = {}
+    for r in placed.orderBy("doc_id", "piece").collect():
+        assert r.offset in whole[r.sequence_id].starts
+        found.setdefault(r.doc_id, []).extend(whole[r.sequence_id].ids[r.offset : r.offset + r.length])
+    library = Tokenizer.from_file(path)
+    assert found == {i: [*library.encode(text or "", add_special_tokens=False).ids, packing.END_OF_TEXT] for i, text in enumerate(texts)}
+    assert sum(len(r.ids) for r in whole.values()) == sum(map(len, found.values()))
