@@ -6,22 +6,25 @@ every row of a block. A query's inner products with a whole block are then
 sums of bitmaps, made with a few word-wide logic operations per slice, and the
 best rows are read off the sum's slices from the most significant one down.
 
-Index blocks and query blocks have fixed sizes and meet in pairs, each pair a
-task of its own; a pair returns at most ``k`` rows per query.
+Index blocks have a fixed size. Every query is sent to each block and streams by
+its index, so a table with more blocks than cores is never copied; with fewer
+blocks, several tasks share a block's queries, each with an index of its own.
+A block returns at most ``k`` rows per query.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from giftrank.session import checkpoint_dir, ship_package
 
 BLOCK_ROWS = 1 << 16
-BLOCK_QUERIES = 1 << 9
+BLOCK_QUERIES = 1 << 9  # that are worth another index of a block
 
 Slices = list[np.ndarray]  # least significant first
 
@@ -131,13 +134,23 @@ def quantised(vector: Column, scale: int) -> Column:
     return F.when(usable, F.transform(wide, lambda x: F.floor(x * scale).cast("bigint")))
 
 
-def _matrix(rows: pd.Series, width: int) -> np.ndarray:
-    out = np.zeros((len(rows), width), np.int64)
-    for i, row in enumerate(rows):
-        out[i, : len(row)] = row
+def _matrix(vectors: pa.ListArray, width: int | None = None) -> np.ndarray:
+    """One row per vector, padded with zeros or cut to ``width``, by default that of the longest."""
+    lengths = np.diff(vectors.offsets.to_numpy())
+    row = np.repeat(np.arange(len(vectors)), lengths)
+    at = np.arange(len(row)) - np.repeat(lengths.cumsum() - lengths, lengths)
+    out = np.zeros((len(vectors), lengths.max() if width is None else width), np.int64)
+    inside = at < out.shape[1]
+    out[row[inside], at[inside]] = vectors.flatten().to_numpy()[inside]
     return out
 
 
+def _build_index(held: list[pa.RecordBatch]) -> SlicedBlock:
+    parts = [_matrix(part["v"]) for part in held]
+    width = max(p.shape[1] for p in parts)
+    return SlicedBlock(np.concatenate([part["id"].to_numpy() for part in held]), np.vstack([np.pad(p, ((0, 0), (0, width - p.shape[1]))) for p in parts]))
+
+
 def top_k(vectors: DataFrame, is_query: Column, k: int = 20, scale: int = 64, id_col: str = "vec_id",
           vector_col: str = "embedding", block_rows: int = BLOCK_ROWS, block_queries: int = BLOCK_QUERIES) -> DataFrame:
     """The ``k`` rows with the highest integer inner product for each query row:
@@ -156,28 +169,43 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, scale: int = 64, id
         F.col(id_col).cast("bigint").alias("id"), quantised(F.col(vector_col), scale).alias("v"), is_query.alias("q")
     ).where("id is not null and v is not null").checkpoint()
     size = ready.agg(F.count("*").alias("n"), F.count_if("q").alias("q")).first()
-    n_blocks, n_query_blocks = -(-size["n"] // block_rows) or 1, -(-size["q"] // block_queries) or 1
+    n_blocks = -(-size["n"] // block_rows) or 1
+    shares = max(1, min(-(-spark.sparkContext.defaultParallelism // n_blocks), -(-size["q"] // block_queries)))
 
     # Hashed ids spread equal vectors over the blocks.
-    block = lambda n, salt: F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    rows = ready.select(block(n_blocks, 1).alias("block"), every(n_query_blocks).alias("part"), "id", "v")
-    queries = ready.where("q").select(every(n_blocks).alias("block"), block(n_query_blocks, 2).alias("part"), "id", "v")
-
-    def search(table: pa.Table, asked: pa.Table) -> pa.Table:
-        found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-        if table.num_rows and asked.num_rows:
-            stored, wanted = table["v"].to_pylist(), asked["v"].to_pylist()
-            width = max(map(len, stored + wanted))
-            index = SlicedBlock(table["id"].to_numpy(), _matrix(stored, width))
-            for own, query in zip(asked["id"].to_pylist(), _matrix(wanted, width)):
-                ids, scores = index.top(query, own, k)
-                found.append((np.full(len(ids), own), ids, scores))
-        columns = [np.concatenate(c) for c in zip(*found)] or [np.zeros(0, np.int64)] * 3
-        return pa.table(dict(zip(("query_id", "vec_id", "score"), columns)))
-
-    pairs = rows.groupBy("block", "part").cogroup(queries.groupBy("block", "part"))
-    best = pairs.applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
+    hashed = lambda n, salt: F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(n))
+    every = lambda n, step: F.explode(F.sequence(F.lit(0), F.lit((n - 1) * step), F.lit(step)))
+    rows = ready.select((hashed(n_blocks, 1) * shares).alias("first"), every(shares, 1).alias("n"), F.lit(0).alias("asked"), "id", "v")
+    queries = ready.where("q").select(hashed(shares, 2).alias("first"), every(n_blocks, shares).alias("n"), F.lit(1).alias("asked"), "id", "v")
+    parts = min(n_blocks * shares, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    met = rows.union(queries).select((F.col("first") + F.col("n")).alias("task"), "asked", "id", "v")
+    met = met.repartition(parts, "task").sortWithinPartitions("task", "asked")  # a block before its queries
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, held, index = None, [], None
+        for batch in batches:
+            tasks, asked = batch["task"].to_numpy(), batch["asked"].to_numpy()
+            cuts = (np.flatnonzero(np.diff(tasks) | np.diff(asked)) + 1).tolist()
+            for start, stop in zip([0, *cuts], [*cuts, batch.num_rows]):
+                part = batch.slice(start, stop - start)
+                if not part.num_rows:
+                    continue
+                if tasks[start] != task:
+                    task, held, index = tasks[start], [], None
+                if not asked[start]:
+                    held.append(part)
+                    continue
+                if held:
+                    index, held = _build_index(held), []
+                if index is None:  # no row was dealt to this block
+                    continue
+                own = part["id"].to_numpy()
+                found = [index.top(query, i, k) for i, query in zip(own, _matrix(part["v"], len(index.widths)))]
+                owners = own.repeat([len(ids) for ids, _ in found])
+                columns = owners, *(np.concatenate(c) for c in zip(*found))
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["query_id", "vec_id", "score"])
+
+    best = met.mapInArrow(search, "query_id bigint, vec_id bigint, score bigint")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
         best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

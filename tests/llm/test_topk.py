@@ -28,3 +28,9 @@ def test_few_candidates(spark):
     rows = spark.createDataFrame([(0, [1.0]), (1, [-1.0]), (2, [2.0])], "vec_id long, embedding array<float>")
     assert [tuple(r) for r in topk.top_k(rows, F.col("vec_id") == 0).orderBy("rank").collect()] == [(0, 1, 2, 8192), (0, 2, 1, -4096)]
     assert topk.top_k(rows.limit(0), F.lit(True)).count() == 0
+
+
+def test_vectors_of_other_lengths_count_as_padded(spark):
+    rows = spark.createDataFrame([(0, [1.0, 2.0, 4.0]), (1, [3.0]), (2, [1.0, 1.0]), (20, [1.0])], "vec_id long, embedding array<double>")
+    found = topk.top_k(rows, F.col("vec_id") % 20 == 0, k=2, scale=1, block_rows=1)
+    assert sorted(map(tuple, found.collect())) == [(0, 1, 1, 3), (0, 2, 2, 3), (20, 1, 1, 3), (20, 2, 0, 1)]
