@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from giftrank.llm.batches import text_runs
 from giftrank.session import ship_package
@@ -154,21 +155,25 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, least_share: float = 0.0, text_col: str = "text") -> DataFrame:
-    """The documents with a recognised language, with all their columns.
+    """The documents with a recognised language, with all their columns and
+    ``lang_pred``, the language with the largest share.
 
     ``least_share`` also asks for a main language with at least that share, which
     drops texts that are evenly mixed of several languages. Without a learned language nothing speaks against a text that has letters.
     """
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    docs = docs.drop("lang_pred")
     column = docs.columns.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = np.array([*shared.value.names, UNDETERMINED])
         for batch in text_runs(batches, column, limit=1 << 20):
-            _, shares, lettered = _judged(batch.column(column), shared.value)
-            yield batch.filter(pa.array(lettered & ((shares.max(1) >= least_share) | (not shared.value.names))))
+            first, shares, lettered = _judged(batch.column(column), shared.value)
+            named = pa.RecordBatch.from_arrays([*batch.columns, pa.array(names[first].tolist(), pa.string())], [*batch.schema.names, "lang_pred"])
+            yield named.filter(pa.array(lettered & ((shares.max(1) >= least_share) | (not shared.value.names))))
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.mapInArrow(run, StructType([*docs.schema, StructField("lang_pred", StringType())]))
 
 
 def _judged(texts: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
