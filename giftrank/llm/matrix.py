@@ -89,7 +89,8 @@ def document_terms(docs: DataFrame, text_col: str = "text", shard_bytes: int = S
     spark = docs.sparkSession
     ship_package(spark)
     written = f"{checkpoint_dir(spark).rstrip('/')}/terms-{uuid4().hex}"
-    _shards(docs, text_col, shard_bytes).write.option("compression", "zstd").parquet(written)
+    # Writers and readers hold a row group at a time: of one shard each, or a task would hold all of its shards.
+    _shards(docs, text_col, shard_bytes).write.options(**{"compression": "zstd", "parquet.block.row.count.limit": 1}).parquet(written)
     local = spark.read.parquet(written)
     kept = [f for f in docs.schema if f.name != text_col]
 

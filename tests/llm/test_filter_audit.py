@@ -2,7 +2,9 @@
 
 import re
 from itertools import permutations
+from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from giftrank.llm import filter_audit, matrix
@@ -58,3 +60,16 @@ def test_shards_share_one_dictionary(spark):
             cells = range(s.starts[n], s.starts[n + 1])
             found[doc] = sorted((words[s.terms[i]], s.counts[i]) for i in cells)
     assert len(found) == 5 and found == {n: sorted((w, (t or "").split().count(w)) for w in set((t or "").split())) for n, t in texts.items()}
+
+
+def test_no_task_holds_several_shards(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(matrix, "checkpoint_dir", lambda spark: str(tmp_path))
+    docs = spark.createDataFrame([(n, f"a b{n}") for n in range(9)], "doc_id long, text string").coalesce(1)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1)  # shards end between batches
+    try:
+        matrix.document_terms(docs, shard_bytes=4)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    files = [pq.ParquetFile(path).metadata for path in Path(tmp_path).glob("terms-*/*.parquet")]
+    assert sum(f.num_rows for f in files) == 9
+    assert all(f.row_group(n).num_rows == 1 for f in files for n in range(f.num_row_groups))
