@@ -48,6 +48,14 @@ def test_wide_export_keeps_items_that_differ_in_case(spark):
     assert rows == {(1, "card"): 2, (1, "Card"): 3, (1, "a.b"): 0, (2, "card"): 0, (2, "Card"): 0, (2, "a.b"): 4}
 
 
+def test_wide_export_groups_accounts_with_their_few_items(spark):
+    totals = spark.createDataFrame([(1, "a", 2), (1, "a", 3), (2, "b", 4)], "account_id long, item string, quantity long")
+    wide = it.interaction_pivot(totals, ["a", "b", *(f"i{n}" for n in range(300))])
+    assert {(r.account_id, r.a, r.b, r.i299) for r in wide.collect()} == {(1, 5, 0, 0), (2, 0, 4, 0)}
+    plan = wide._jdf.queryExecution().optimizedPlan().toString()
+    assert "pivotfirst" not in plan and "Aggregate" in plan  # whose buffers hold a value of every item
+
+
 def test_candidates_do_not_depend_on_item_blocks(spark):
     items = spark.createDataFrame([(f"i{i:03d}", [float(i % 5), 1.0], (i * 7 % 11) / 8) for i in range(200)], "item string, factors array<double>, bias double")
     accounts = [(1, [1.0, 0.5], 0.0, ["i004", "i009", "gone"]), (2, [-1.0, 0.25], 1.0, None)]
