@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,6 +57,12 @@ def test_wide_export_groups_accounts_with_their_few_items(spark):
     assert "pivotfirst" not in plan and "Aggregate" in plan  # whose buffers hold a value of every item
 
 
+def test_scores_are_held_for_few_accounts_at_a_time():
+    batch = pa.RecordBatch.from_pydict({"account_id": range(10_000)})
+    runs = [run.num_rows for run in sl.score_runs([batch], 250)]
+    assert sum(runs) == 10_000 and max(runs) * 250 <= 1 << 18
+
+
 def test_candidates_do_not_depend_on_item_blocks(spark):
     items = spark.createDataFrame([(f"i{i:03d}", [float(i % 5), 1.0], (i * 7 % 11) / 8) for i in range(200)], "item string, factors array<double>, bias double")
     accounts = [(1, [1.0, 0.5], 0.0, ["i004", "i009", "gone"]), (2, [-1.0, 0.25], 1.0, None)]
