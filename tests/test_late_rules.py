@@ -77,6 +77,16 @@ def test_candidates_do_not_depend_on_item_blocks(spark):
     assert [r.candidates for r in sl.ranked_items(known, items.limit(0), 9).collect()] == [[], []]
 
 
+def test_tiers_are_cut_in_as_many_tasks_as_the_accounts_need(spark, monkeypatch):
+    means, tasks, index = spark.range(60).select(F.col("id").alias("account_id"), (F.col("id") / 8).alias("mean")).checkpoint(), [], off.range_index
+    monkeypatch.setattr(off, "range_index", lambda *args, **named: tasks.append(named["num_partitions"]) or index(*args, **named))
+    for most in (off.TASK_MEANS, 7):
+        monkeypatch.setattr(off, "TASK_MEANS", most)
+        found = {r.account_id: r.tier for r in off.score_tiers(means).collect()}
+        assert found == {n: ("low", "medium", "high")[n // 20] for n in range(60)}
+    assert tasks == [1, 9]
+
+
 def test_zero_cells_of_many_items(spark):
     totals = spark.range(50_000).select(F.lit(1).cast("long").alias("account_id"), F.concat(F.lit("i"), "id").alias("item"), F.lit(2).cast("long").alias("quantity"))
     totals = totals.unionAll(spark.createDataFrame([(2, "i7", 5), (2, "new", 1)], totals.schema))
