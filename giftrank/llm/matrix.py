@@ -7,8 +7,6 @@ go back to the shards.
 
 from __future__ import annotations
 
-from array import array
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import count
 from uuid import uuid4
@@ -21,16 +19,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from giftrank.llm.batches import as_bytes, text_runs
+from giftrank.llm.batches import text_runs
 from giftrank.session import checkpoint_dir, ship_package
 
 SHARD_BYTES = 12 << 20  # of text, about, after which a shard is closed
+RUN_BYTES = 2 << 20  # of text, about, that are split into words at a time
 
 
 def _list(values: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
 
+def _packed(numbers: np.ndarray) -> pa.Array:
+    """32-bit numbers in one value, as steps from each to the next, which compress well."""
+    return pa.array([np.diff(numbers, prepend=np.int32(0)).tobytes()], pa.binary())
+
+
+def _unpacked(column: pa.ChunkedArray) -> np.ndarray:
+    return np.cumsum(np.frombuffer(column[0].as_buffer(), np.int32), dtype=np.int32)
+
+
 def _with_arrays(made: str, kept: list[StructField]) -> StructType:
     schema = StructType.fromDDL(made)
     for field in kept:
@@ -38,43 +46,60 @@ def _with_arrays(made: str, kept: list[StructField]) -> StructType:
     return schema
 
 
+def _in_order(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The distinct words in order, and the place there of each word given."""
+    order = pc.sort_indices(words)
+    words, order = words.take(order), order.to_numpy()
+    new = np.ones(len(words), bool)
+    new[1:] = pc.not_equal(words[1:], words[:-1]).to_numpy(zero_copy_only=False)
+    places = np.empty(len(words), np.int32)
+    places[order] = np.cumsum(new, dtype=np.int32) - 1
+    return words.filter(pa.array(new)), places
+
+
+def _counted(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct words of all texts, how many each text has, and which and how often."""
+    split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+    filled = pc.not_equal(split.flatten(), "")  # blanks at an end of a text split off an empty word
+    coded = split.flatten().filter(filled).dictionary_encode()
+    words, places = _in_order(coded.dictionary)
+    cells = pc.list_parent_indices(split).filter(filled).to_numpy() << 32 | places[coded.indices.to_numpy()]
+    cells.sort()
+    firsts = np.flatnonzero(np.diff(cells, prepend=-1))
+    found = cells[firsts]
+    return words, np.bincount(found >> 32, minlength=len(texts)), found.astype(np.int32), np.diff(firsts, append=len(cells)).astype(np.int32)
+
+
 def _shards(docs: DataFrame, text_col: str, shard_bytes: int) -> DataFrame:
-    """Shards whose ``codes`` point into their own ``words``."""
+    """Shards whose ``codes`` point into their own ``words``. Codes and counts are
+    packed, see ``_packed``, as Spark would copy an array number by number."""
     kept = [f for f in docs.schema if f.name != text_col]
 
-    def close(number: int, columns: list[list[pa.Array]], starts: array, codes: array, counts: array, words: list[bytes]) -> pa.RecordBatch:
+    def close(number: int, runs: list[tuple], columns: list[list[pa.Array]]) -> pa.RecordBatch:
+        words, lengths, codes, counts = zip(*runs)
         # Words in order, and numbered so, take less room on their way to the other shards.
-        unordered = pa.array(words, pa.binary())
-        order, place = pc.sort_indices(unordered), np.empty(len(words), np.int32)
-        place[order.to_numpy()] = np.arange(len(words))
-        own = [np.frombuffer(starts, np.int32), place[np.frombuffer(codes, np.int32)], np.frombuffer(counts, np.int32)]
+        ordered, places = _in_order(pa.concat_arrays(words))
+        own = np.split(places, np.cumsum([len(w) for w in words])[:-1])
+        starts = np.cumsum(np.concatenate([[0], *lengths]), dtype=np.int32)
         return pa.RecordBatch.from_arrays(
-            [pa.array([number]), *map(_list, [*map(pa.array, own), unordered.take(order), *map(pa.concat_arrays, columns)])],
-            ["shard", "starts", "codes", "counts", "words", *(f.name for f in kept)],
+            [pa.array([number]), _packed(np.concatenate([place[code] for place, code in zip(own, codes)])), _packed(np.concatenate(counts)),
+             *map(_list, [pa.array(starts), ordered.cast(pa.binary()), *map(pa.concat_arrays, zip(*columns))])],
+            ["shard", "codes", "counts", "starts", "words", *(f.name for f in kept)],
         )
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers, size = count(TaskContext.get().partitionId() << 33), shard_bytes
-        held: list = []
-        for run in text_runs(batches, column=0):
+        numbers, runs, columns, size = count(TaskContext.get().partitionId() << 33), [], [], 0
+        for run in text_runs(batches, column=0, limit=RUN_BYTES):
+            runs.append(_counted(run.column(0)))
+            columns.append(run.columns[1:])
+            size += pc.sum(pc.binary_length(run.column(0))).as_py() or 0
             if size >= shard_bytes:
-                if held:
-                    yield close(next(numbers), *held, list(known))
-                known: defaultdict[bytes, int] = defaultdict(count().__next__)
-                held, size = [[[] for _ in kept], array("i", [0]), array("i"), array("i")], 0
-            columns, starts, codes, counts = held
-            for text in as_bytes(run.column(0)):
-                found = Counter(text.split())
-                codes.extend(map(known.__getitem__, found))
-                counts.extend(found.values())
-                starts.append(len(codes))
-                size += len(text)
-            for column, values in zip(columns, run.columns[1:]):
-                column.append(values)
-        if held:
-            yield close(next(numbers), *held, list(known))
-
-    made = _with_arrays("shard bigint, starts array<int>, codes array<int>, counts array<int>, words array<binary>", kept)
+                yield close(next(numbers), runs, columns)
+                runs, columns, size = [], [], 0
+        if runs:
+            yield close(next(numbers), runs, columns)
+
+    made = _with_arrays("shard bigint, codes binary, counts binary, starts array<int>, words array<binary>", kept)
     return docs.select(text_col, *(f.name for f in kept)).mapInArrow(build, made)
 
 
@@ -115,8 +140,9 @@ def document_terms(docs: DataFrame, text_col: str = "text", shard_bytes: int = S
     def encode(shard: pa.Table, numbers: pa.Table) -> pa.Table:
         terms = np.zeros(len(numbers), np.int64)
         terms[numbers["code"].to_numpy()] = numbers["term"].to_numpy()
-        codes = shard["codes"].combine_chunks().flatten().to_numpy()
-        return shard.set_column(shard.column_names.index("codes"), "terms", _list(pa.array(terms[codes])))
+        cells = [_list(pa.array(x)) for x in (terms[_unpacked(shard["codes"])], _unpacked(shard["counts"]))]
+        rest = shard.drop_columns(["shard", "starts", "codes", "counts"])
+        return pa.table([shard["shard"], shard["starts"], *cells, *rest.columns], ["shard", "starts", "terms", "counts", *rest.column_names])
 
     matrix = local.drop("words").groupBy("shard").cogroup(numbered.drop("word").groupBy("shard")).applyInArrow(
         encode, _with_arrays("shard bigint, starts array<int>, terms array<bigint>, counts array<int>", kept)

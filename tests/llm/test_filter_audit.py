@@ -1,9 +1,11 @@
 """The filter audit against filtering the documents in every order. Texts are made up for the tests."""
 
 import re
+from collections import Counter
 from itertools import permutations
 from pathlib import Path
 
+import numpy as np
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -62,6 +64,16 @@ def test_shards_share_one_dictionary(spark):
     assert len(found) == 5 and found == {n: sorted((w, (t or "").split().count(w)) for w in set((t or "").split())) for n, t in texts.items()}
 
 
+def test_a_shard_packs_its_cells(spark):
+    texts = ["", " b  a\tb ", None, "\x0bé\x0c\x0b", "a\x1cb\xa0c\x85 d\r\nd", "\n", "b" * 99 + " a"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    shard, = matrix._shards(docs, "text", 1 << 20).collect()
+    codes, counts = (np.cumsum(np.frombuffer(x, np.int32)) for x in (shard.codes, shard.counts))
+    found = [{bytes(shard.words[codes[n]]): counts[n] for n in range(*ends)} for ends in zip(shard.starts, shard.starts[1:])]
+    assert shard.words == sorted(shard.words) and shard.doc_id == list(range(len(texts)))
+    assert found == [Counter((t or "").encode().split()) for t in texts]
+
+
 def test_no_task_holds_several_shards(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(matrix, "checkpoint_dir", lambda spark: str(tmp_path))
     docs = spark.createDataFrame([(n, f"a b{n}") for n in range(9)], "doc_id long, text string").coalesce(1)
